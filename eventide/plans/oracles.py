@@ -16,6 +16,10 @@ SHARED = {
     "report_beacons": ("daily_report_pv_uv", "daily_report_pv_uv_early", "hourly_report_pv",
                        "report_period_pv_uv"),
     "visitor_keys": ("visitor_key_store", "channel_daily_visitors"),
+    "good_logins": ("login_fail_warnings", "login_double_fail", "login_fail_sequence",
+                    "login_failure_bursts", "login_rows_to_jdbc", "watermark_window_stats",
+                    "session_sums"),
+    "on_time_logins": ("login_fail_warnings", "login_double_fail", "login_fail_sequence"),
 }
 
 
