@@ -20,6 +20,11 @@ SHARED = {
                     "login_failure_bursts", "login_rows_to_jdbc", "watermark_window_stats",
                     "session_sums"),
     "on_time_logins": ("login_fail_warnings", "login_double_fail", "login_fail_sequence"),
+    "parsed_views": ("daily_window_sum", "daily_window_sum_early", "sliding_window_sum",
+                     "sliding_count_window", "tumbling_count_window", "pair_mean_reset",
+                     "max_window_sum", "running_count_sum"),
+    "phone_views": ("sliding_count_window", "tumbling_count_window", "pair_mean_reset",
+                    "max_window_sum", "running_count_sum"),
 }
 
 
