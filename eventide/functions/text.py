@@ -57,3 +57,17 @@ def split_lines(col: Column | str) -> Column:
 def has_non_space(col: Column | str) -> Column:
     """True when the text holds a character that is not white space (tabs count as space)."""
     return F.coalesce(_col(col).rlike(r"\S"), F.lit(False))
+
+
+def jvm_trim(col: Column | str) -> Column:
+    """Remove leading and trailing characters at or below U+0020, like ``String.trim``."""
+    return F.regexp_replace(_col(col), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+
+
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+
+
+def integer_or_null(col: Column | str, type_name: str = "bigint") -> Column:
+    """Optionally signed decimal digits read as an integer; anything else (or overflow) is null."""
+    col = _col(col)
+    return F.when(col.rlike(INTEGER_TEXT), col.try_cast(type_name))

@@ -11,7 +11,7 @@ from eventide.operators.sequence import time_bucket
 from eventide.session import checkpoint_dir
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration's result.
 
     Uses a reliable checkpoint in the session's shared checkpoint folder when
@@ -42,13 +42,13 @@ def first_seen_ttl(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str]
     scanned whole.
     """
     order = F.struct(ts, *tie_breakers)
-    rows = _materialize(df.select(key, ts, *tie_breakers)
+    rows = materialize(df.select(key, ts, *tie_breakers)
                         .withColumn("_b", time_bucket(ts, ttl_seconds))
                         .repartition(key, "_b"))
     firsts = (rows.groupBy(key, "_b").agg(F.min(order).alias("_first"))
               .select(key, "_b", F.col("_first").alias("_row")))
-    firsts = _materialize(firsts)
-    frontier = _materialize(firsts.groupBy(key).agg(F.min("_row").alias("_row")))
+    firsts = materialize(firsts)
+    frontier = materialize(firsts.groupBy(key).agg(F.min("_row").alias("_row")))
     passed = [frontier]
     ttl = F.expr(f"INTERVAL {ttl_seconds} SECONDS")
     while True:
@@ -58,7 +58,7 @@ def first_seen_ttl(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str]
                        .select(key, order.alias("_row")))
         later_bucket = (firsts.join(target.withColumnRenamed("_b", "_tb"), [key])
                         .where(F.col("_b") > F.col("_tb")).select(key, "_row"))
-        nxt = _materialize(same_bucket.unionByName(later_bucket)
+        nxt = materialize(same_bucket.unionByName(later_bucket)
                            .groupBy(key).agg(F.min("_row").alias("_row")))
         if nxt.isEmpty():
             break

@@ -12,17 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.text import COMMA_REGEX, split_fields
+from eventide.functions.text import COMMA_REGEX, integer_or_null, split_fields
 from eventide.operators.patterns import consecutive_matches
 from eventide.operators.sequence import arrival_watermark
 from eventide.sources.topics import ARRIVAL_ORDER, once_per_record, read_table
 
 EVENT_ORDER = ("ts", "src_partition", "src_offset")
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
-def _integer(text) -> F.Column:
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def parse_logins(login_log: DataFrame) -> DataFrame:
@@ -34,10 +29,10 @@ def parse_logins(login_log: DataFrame) -> DataFrame:
     f = split_fields("value", COMMA_REGEX)
     df = (login_log.select("topic", "src_partition", "src_offset", "src_ts", "value",
                            f.alias("_f"))
-          .withColumn("user_id", _integer(F.get(F.col("_f"), 0)))
+          .withColumn("user_id", integer_or_null(F.get(F.col("_f"), 0)))
           .withColumn("ip", F.get(F.col("_f"), 1))
           .withColumn("state", F.get(F.col("_f"), 2))
-          .withColumn("ts", F.timestamp_millis(_integer(F.get(F.col("_f"), 3)))))
+          .withColumn("ts", F.timestamp_millis(integer_or_null(F.get(F.col("_f"), 3)))))
     problem = (F.when(F.coalesce(F.size("_f"), F.lit(0)) < 4, F.lit("too_few_fields"))
                .when(F.col("user_id").isNull(), F.lit("bad_user"))
                .when(F.col("ts").isNull(), F.lit("bad_time")))

@@ -11,21 +11,47 @@ from __future__ import annotations
 
 from importlib import resources
 
-# Shared building blocks and the queries that read them.
-SHARED = {
-    "report_beacons": ("daily_report_pv_uv", "daily_report_pv_uv_early", "hourly_report_pv",
-                       "report_period_pv_uv"),
-    "visitor_keys": ("visitor_key_store", "channel_daily_visitors"),
-    "good_logins": ("login_fail_warnings", "login_double_fail", "login_fail_sequence",
-                    "login_failure_bursts", "login_rows_to_jdbc", "watermark_window_stats",
-                    "session_sums"),
-    "on_time_logins": ("login_fail_warnings", "login_double_fail", "login_fail_sequence"),
-    "parsed_views": ("daily_window_sum", "daily_window_sum_early", "sliding_window_sum",
-                     "sliding_count_window", "tumbling_count_window", "pair_mean_reset",
-                     "max_window_sum", "running_count_sum"),
-    "phone_views": ("sliding_count_window", "tumbling_count_window", "pair_mean_reset",
-                    "max_window_sum", "running_count_sum"),
+# Relations each SQL file reads besides the raw tables. A building block (a
+# file that is not a query of its own, or a query reused by another) is put
+# in front of its readers as a common table expression, after its own inputs.
+USES = {
+    "daily_report_pv_uv": ["report_beacons"],
+    "daily_report_pv_uv_early": ["report_beacons"],
+    "hourly_report_pv": ["report_beacons"],
+    "report_period_pv_uv": ["report_beacons"],
+    "visitor_key_store": ["visitor_keys"],
+    "channel_daily_visitors": ["visitor_keys"],
+    "on_time_logins": ["good_logins"],
+    "login_fail_warnings": ["on_time_logins"],
+    "login_double_fail": ["on_time_logins"],
+    "login_fail_sequence": ["on_time_logins"],
+    "login_failure_bursts": ["good_logins"],
+    "login_rows_to_jdbc": ["good_logins"],
+    "watermark_window_stats": ["good_logins"],
+    "session_sums": ["good_logins"],
+    "phone_views": ["parsed_views"],
+    "daily_window_sum": ["parsed_views"],
+    "daily_window_sum_early": ["parsed_views"],
+    "sliding_window_sum": ["parsed_views"],
+    "sliding_count_window": ["phone_views"],
+    "tumbling_count_window": ["phone_views"],
+    "pair_mean_reset": ["phone_views"],
+    "max_window_sum": ["phone_views"],
+    "running_count_sum": ["phone_views"],
+    "order_changes": ["envelopes"],
+    "order_store_from_binlog": ["order_changes"],
+    "order_change_rows": ["order_changes"],
+    "area_store": ["envelopes"],
+    "area_store_from_binlog": ["area_store"],
+    "area_nodes": ["area_store"],
+    "area_dimension": ["area_nodes"],
+    "area_ancestry": ["area_nodes"],
+    "city_order_totals": ["order_store_from_binlog", "area_dimension"],
+    "city_order_changelog": ["order_changes", "area_dimension"],
 }
+# Files that only serve as building blocks.
+BLOCKS = {"report_beacons", "visitor_keys", "good_logins", "on_time_logins", "parsed_views",
+          "phone_views", "envelopes", "order_changes", "area_store", "area_nodes"}
 
 
 def _read(name: str) -> str:
@@ -33,19 +59,28 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    shared = set(SHARED)
     return sorted(p.name[:-4] for p in resources.files("eventide.plans").joinpath("sql").iterdir()
-                  if p.name.endswith(".sql") and p.name[:-4] not in shared)
+                  if p.name.endswith(".sql") and p.name[:-4] not in BLOCKS)
+
+
+def _inputs(name: str, seen: list[str]) -> list[str]:
+    for dep in USES.get(name, []):
+        if dep not in seen:
+            _inputs(dep, seen)
+            seen.append(dep)
+    return seen
 
 
 def sql_for(name: str) -> str:
     """Self-contained DuckDB SQL of one query."""
     body = _read(name)
-    ctes = [f"{block} AS (\n{_read(block)}\n)" for block, users in SHARED.items()
-            if name in users]
-    if not ctes:
+    deps = _inputs(name, [])
+    if not deps:
         return body
-    return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM (\n" + body + "\n)"
+    recursive = any("WITH RECURSIVE" in _read(d) for d in deps) or "WITH RECURSIVE" in body
+    ctes = [f"{dep} AS (\n{_read(dep)}\n)" for dep in deps]
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + ",\n".join(ctes) + "\nSELECT * FROM (\n" + body + "\n)"
 
 
 def oracle_queries() -> dict[str, str]:

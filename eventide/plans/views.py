@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import localtime as lt
 from eventide.functions.jsontext import is_json_object
+from eventide.functions.text import integer_or_null, jvm_trim
 from eventide.operators.sequence import time_bucket
 from eventide.operators.windows import (count_window_sums, early_results, max_window_sum,
                                         running_totals)
@@ -22,7 +23,6 @@ VIEW_FIELDS = ("phone", "workerId", "actionType", "areaCode", "cityName", "comNa
                "dynamicType", "fhId", "placeCode", "price", "rentSellType", "rooms", "rtime",
                "terminal", "viewTime")
 VIEW_SCHEMA = ", ".join(f"`{name}` STRING" for name in VIEW_FIELDS)
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def envelope_message(value: Column) -> Column:
@@ -40,11 +40,6 @@ def view_json(topic: Column, value: Column) -> Column:
     return F.when(topic == ENVELOPE_TOPIC, envelope_message(value)).otherwise(value)
 
 
-def trimmed(text: Column) -> Column:
-    """Text without leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
-
-
 def parse_views(view_log: DataFrame) -> DataFrame:
     """Views of both topics, one row per delivered record, fields as text.
 
@@ -60,9 +55,8 @@ def parse_views(view_log: DataFrame) -> DataFrame:
              .select("topic", "src_partition", "src_offset", "src_ts", "v.*"))
     views = once_per_record(views)
     return (views
-            .withColumn("price_value", trimmed(F.col("price")).try_cast("decimal(18,2)"))
-            .withColumn("action", F.when(F.col("actionType").rlike(INTEGER_TEXT),
-                                         F.col("actionType").try_cast("bigint"))))
+            .withColumn("price_value", jvm_trim("price").try_cast("decimal(18,2)"))
+            .withColumn("action", integer_or_null("actionType")))
 
 
 def city_views(view_log: DataFrame) -> DataFrame:
