@@ -48,10 +48,18 @@ USES = {
     "area_ancestry": ["area_nodes"],
     "city_order_totals": ["order_store_from_binlog", "area_dimension"],
     "city_order_changelog": ["order_changes", "area_dimension"],
+    "score_change_table": ["envelopes"],
+    "memo_deltas": ["envelopes"],
+    "memo_tag_deltas": ["memo_deltas"],
+    "activity_counters": ["memo_deltas"],
+    "word_count": ["doc_tokens"],
+    "word_running_count": ["doc_tokens"],
+    "line_token_totals": ["doc_tokens"],
 }
 # Files that only serve as building blocks.
 BLOCKS = {"report_beacons", "visitor_keys", "good_logins", "on_time_logins", "parsed_views",
-          "phone_views", "envelopes", "order_changes", "area_store", "area_nodes"}
+          "phone_views", "envelopes", "order_changes", "area_store", "area_nodes",
+          "memo_deltas", "doc_tokens"}
 
 
 def _read(name: str) -> str:
