@@ -48,6 +48,7 @@ USES = {
     "area_ancestry": ["area_nodes"],
     "city_order_totals": ["order_store_from_binlog", "area_dimension"],
     "city_order_changelog": ["order_changes", "area_dimension"],
+    "city_order_totals_stream": ["city_order_totals"],
     "score_change_table": ["envelopes"],
     "memo_deltas": ["envelopes"],
     "memo_tag_deltas": ["memo_deltas"],

@@ -52,10 +52,14 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
 
 def read_dump_stream(spark: SparkSession, tables_dir: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay a parquet dump as a stream with the same schema as the table."""
+    """Replay a parquet dump as a stream with the same schema as the table.
+
+    The dump may be one file or a folder of files; a file is matched through a
+    one-file glob because the file source lists folders, not single files.
+    """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
