@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field separators of the raw logs, as regular expressions.
-SOH_REGEX = "\u0001"            # web hits and beacons: U+0001 between fields
-DOUBLE_PIPE_REGEX = r"\|\|"     # app hits: two pipes between fields
-COMMA_REGEX = ","
-SPACE_REGEX = " "
+# Field separators of the raw logs (literal text).
+SOH = "\u0001"            # web hits and beacons: U+0001 between fields
+DOUBLE_PIPE = "||"        # app hits: two pipes between fields
+COMMA = ","
+SPACE = " "
 
 _MAX_LEN = 2 ** 31 - 1
 
@@ -18,14 +18,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(col: Column | str, sep_regex: str) -> Column:
-    """Split like a JVM ``String.split(regex)``: trailing empty fields are dropped.
+def _java_regex(literal: str) -> str:
+    """A regular expression matching ``literal`` exactly."""
+    return "".join(f"\\x{ord(ch):02x}" if ord(ch) < 128 and not ch.isalnum() else ch
+                   for ch in literal)
+
+
+def split_fields(col: Column | str, sep: str) -> Column:
+    """Split on the literal ``sep`` like a JVM ``String.split``: trailing empty fields drop.
 
     ``""`` gives one empty field and a value made only of separators gives no
     field at all; leading and inner empty fields are kept. Null stays null.
+    Separators match left to right, as in ``split``, so ``a|||`` split on
+    ``||`` gives ``a`` and ``|``.
     """
     col = _col(col)
-    parts = F.split(col, sep_regex, -1)
+    parts = F.split(col, _java_regex(sep), -1)
     # 1-based position, counted from the end, of the last non-empty field.
     last_filled = F.array_position(F.reverse(F.transform(parts, lambda x: x != "")), True)
     return (F.when(col.isNull(), F.lit(None).cast("array<string>"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.jsontext import is_json_object
+from eventide.operators.rows import keep_rows
 
 ENVELOPE_SCHEMA = ("data ARRAY<MAP<STRING, STRING>>, old ARRAY<MAP<STRING, STRING>>, "
                    "database STRING, `table` STRING, type STRING, es STRING, ts STRING, "
@@ -26,14 +27,14 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
 
     Adds ``env`` (the parsed struct, null when the value is not a JSON object).
     """
-    ok = is_json_object(F.col("value"))
-    return (records.withColumn("is_envelope", ok)
-            .withColumn("env", F.when(ok, F.from_json("value", ENVELOPE_SCHEMA))))
+    return (records.withColumn("is_envelope", is_json_object(F.col("value")))
+            .withColumn("env", F.when(F.col("is_envelope"),
+                                      F.from_json("value", ENVELOPE_SCHEMA))))
 
 
 def envelope_quarantine(records: DataFrame) -> DataFrame:
     """Records whose value is not a JSON object, unchanged."""
-    return records.where(~is_json_object(F.col("value")))
+    return keep_rows(records, ~is_json_object(F.col("value")))
 
 
 def for_table(envelopes: DataFrame, database: str, table: str, ignore_case: bool = True
@@ -52,8 +53,8 @@ def change_rows(envelopes: DataFrame, database: str, table: str) -> DataFrame:
     Returns the record columns, ``op`` (upper-case type), ``pos`` (0-based
     position in ``data``), ``row`` (the element as a map) and ``es``.
     """
-    ops = envelopes.where(F.col("is_envelope") & for_table(envelopes, database, table)
-                          & F.upper(F.col("env.type")).isin(*CHANGE_OPS))
+    ops = keep_rows(envelopes, F.col("is_envelope") & for_table(envelopes, database, table)
+                    & F.upper(F.col("env.type")).isin(*CHANGE_OPS))
     return ops.select("topic", "src_partition", "src_offset", "src_ts",
                       F.upper(F.col("env.type")).alias("op"),
                       F.col("env.es").alias("es"),

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from eventide.functions import localtime as lt
 from eventide.functions.reports import is_report_url, report_id, report_type
-from eventide.functions.text import (DOUBLE_PIPE_REGEX, SOH_REGEX, between_markers,
+from eventide.functions.text import (DOUBLE_PIPE, SOH, between_markers,
                                      split_fields)
-from eventide.sources.topics import once_per_record, read_table
+from eventide.operators.rows import keep_rows
+from eventide.sources.topics import POSITION_KEY, once_per_record, read_table
 
 GROUP = ("report_type", "day", "report_id")
 
@@ -41,7 +42,7 @@ def parse_web_hits(access_log: DataFrame) -> DataFrame:
     does not have exactly 20 fields and ``bad_time`` when field 0 is not a
     local ``yyyy-MM-dd HH:mm:ss`` time.
     """
-    fields = split_fields("value", SOH_REGEX)
+    fields = split_fields("value", SOH)
     ts = lt.parse_local(F.get(F.col("_f"), 0))
     return (access_log
             .select("topic", "src_partition", "src_offset", "src_ts", "value",
@@ -54,9 +55,9 @@ def parse_web_hits(access_log: DataFrame) -> DataFrame:
 
 def web_hit_quarantine(access_log: DataFrame) -> DataFrame:
     """Records that are not web hits or whose time fails to parse, unchanged, with the reason."""
-    return (once_per_record(parse_web_hits(access_log).where(F.col("problem").isNotNull())
-                            .select("topic", "src_partition", "src_offset", "src_ts",
-                                    "value", "problem")))
+    return once_per_record(keep_rows(parse_web_hits(access_log), F.col("problem").isNotNull())
+                           .select("topic", "src_partition", "src_offset", "src_ts",
+                                   "value", "problem"))
 
 
 def report_visits(access_log: DataFrame, decode_before_classify: bool = False) -> DataFrame:
@@ -66,18 +67,17 @@ def report_visits(access_log: DataFrame, decode_before_classify: bool = False) -
     received, so a fully encoded URL passes the filter and is then dropped
     unless ``decode_before_classify`` is set.
     """
-    hits = parse_web_hits(access_log).where(F.col("problem").isNull())
-    url = F.get(F.col("_f"), 10)
-    decoded = F.try_url_decode(url)
-    classified = F.when(F.lit(decode_before_classify), decoded).otherwise(url)
-    visits = (hits
-              .where(is_report_url(decoded))
-              .select("topic", "src_partition", "src_offset",
-                      F.get(F.col("_f"), 3).alias("visitor"),
-                      report_id(classified).alias("report_id"),
-                      report_type(classified).alias("report_type"),
-                      url.alias("url"), "ts")
-              .where(F.col("report_type").isNotNull()))
+    hits = parse_web_hits(access_log).select(
+        "topic", "src_partition", "src_offset", "problem", "ts",
+        F.get(F.col("_f"), 3).alias("visitor"), F.get(F.col("_f"), 10).alias("url"))
+    decoded = F.try_url_decode(F.col("url"))
+    classified = F.when(F.lit(decode_before_classify), decoded).otherwise(F.col("url"))
+    typed = hits.select("topic", "src_partition", "src_offset", "visitor", "url", "ts",
+                        "problem", is_report_url(decoded).alias("_report_page"),
+                        report_id(classified).alias("report_id"),
+                        report_type(classified).alias("report_type"))
+    visits = keep_rows(typed, F.col("problem").isNull() & F.col("_report_page")
+                       & F.col("report_type").isNotNull()).drop("problem", "_report_page")
     return (once_per_record(visits)
             .select("src_partition", "src_offset", "visitor", "report_id", "report_type",
                     "url", "ts", lt.local_date("ts").alias("day")))
@@ -109,12 +109,12 @@ def parse_beacons(track_log: DataFrame) -> DataFrame:
     later parameters stay in it; the visitor lies between ``&wid=`` and
     ``&mac=``.
     """
-    decoded = F.try_url_decode(F.col("value"))
-    fields = split_fields(decoded, SOH_REGEX)
     f2 = F.get(F.col("_f"), 2)
     df = (track_log
           .select("topic", "src_partition", "src_offset", "src_ts", "value",
-                  fields.alias("_f"))
+                  F.try_url_decode(F.col("value")).alias("_decoded"))
+          .withColumn("_f", split_fields("_decoded", SOH))
+          .drop("_decoded")
           .withColumn("url", between_markers(f2, "&loc=", "&loc="))
           .withColumn("visitor", between_markers(f2, "&wid=", "&mac="))
           .withColumn("report_type", report_type(F.col("url")))
@@ -131,14 +131,13 @@ def parse_beacons(track_log: DataFrame) -> DataFrame:
 def beacon_quarantine(track_log: DataFrame) -> DataFrame:
     """Beacons that fail to decode or split, unchanged, with the reason."""
     return once_per_record(
-        parse_beacons(track_log)
-        .where(F.col("problem").isin("undecodable", "too_few_fields"))
+        keep_rows(parse_beacons(track_log), F.col("problem").isin("undecodable", "too_few_fields"))
         .select("topic", "src_partition", "src_offset", "src_ts", "value", "problem"))
 
 
 def report_beacons(track_log: DataFrame) -> DataFrame:
     """Usable beacons, one row per delivered record, with local day."""
-    beacons = (parse_beacons(track_log).where(F.col("problem").isNull())
+    beacons = (keep_rows(parse_beacons(track_log), F.col("problem").isNull())
                .select("topic", "src_partition", "src_offset", "src_ts", "url",
                        "visitor", "report_type", "report_id", "ts"))
     return once_per_record(beacons).withColumn("day", lt.local_date("ts"))
@@ -286,7 +285,7 @@ def access_calendar_enrichment(spark: SparkSession, tables_dir: str) -> DataFram
     records = (read_table(spark, tables_dir, "access_log")
                .where(F.col("value").isNotNull())
                .select("src_partition", "src_offset", time_text(F.col("value")).alias("_t")))
-    records = records.dropDuplicates(["src_partition", "src_offset"])
+    records = once_per_record(records, POSITION_KEY)
     return enrich_calendar(records, "_t").select(
         "src_partition", "src_offset", "ts", "day", "hour_label", "prev_hour_label",
         "weekday", "seconds_to_midnight", "epoch_ms")
@@ -316,8 +315,8 @@ def derive_visitor_keys(access_log: DataFrame, rules: VisitorKeyRules = VisitorK
     back-office and staff traffic give no key and drop. ``time_field`` is field
     0 of whichever layout applied.
     """
-    web = split_fields("value", SOH_REGEX)
-    app = split_fields("value", DOUBLE_PIPE_REGEX)
+    web = split_fields("value", SOH)
+    app = split_fields("value", DOUBLE_PIPE)
     df = access_log.select("topic", "src_partition", "src_offset", "src_ts",
                            web.alias("_w"), app.alias("_a"))
     is_web = F.coalesce(F.size("_w") == 20, F.lit(False))
@@ -354,10 +353,10 @@ def derive_visitor_keys(access_log: DataFrame, rules: VisitorKeyRules = VisitorK
            .when(channel == "mini", F.concat_ws("_", app_id, mini_id))
            .when(channel == "app", F.concat_ws("_", app_id, terminal, app_dev)))
     time_field = F.when(is_web, F.get(F.col("_w"), 0)).otherwise(F.get(F.col("_a"), 0))
-    keyed = (df.select("topic", "src_partition", "src_offset", "src_ts",
-                       channel.alias("channel"), visitor_id.alias("visitor_id"),
-                       key.alias("visitor_key"), time_field.alias("time_field"))
-             .where(F.col("visitor_key").isNotNull()))
+    keyed = keep_rows(df.select("topic", "src_partition", "src_offset", "src_ts",
+                                channel.alias("channel"), visitor_id.alias("visitor_id"),
+                                key.alias("visitor_key"), time_field.alias("time_field")),
+                      F.col("visitor_key").isNotNull())
     return once_per_record(keyed)
 
 
@@ -374,8 +373,8 @@ def visitor_key_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits and distinct visitor keys per local day and channel."""
     keys = derive_visitor_keys(read_table(spark, tables_dir, "access_log"))
-    return (keys.withColumn("day", lt.local_date(lt.parse_local(F.col("time_field"))))
-            .where(F.col("day").isNotNull())
+    dated = keys.withColumn("day", lt.local_date(lt.parse_local(F.col("time_field"))))
+    return (keep_rows(dated, F.col("day").isNotNull())
             .groupBy("day", "channel")
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.count_distinct("visitor_key").alias("visitors")))

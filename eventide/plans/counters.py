@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import localtime as lt
+from eventide.operators.rows import keep_rows
 from eventide.operators.sequence import keyed_positions
 from eventide.operators.state import floored_counter
 from eventide.plans.warehouse import ALL_COUNTER, TAG_COUNTERS, envelopes, memo_deltas
@@ -64,13 +65,13 @@ def activity_counters_of(binlog: DataFrame, roster: DataFrame) -> DataFrame:
 def activity_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily activity counters of on-duty workers, fed by memo tag deltas."""
     return activity_counters_of(read_table(spark, tables_dir, "binlog"),
-                                read_table(spark, tables_dir, "duty_roster"))
+                                read_table(spark, tables_dir, "duty_roster", spread=False))
 
 
 def memo_messages(binlog: DataFrame) -> DataFrame:
     """Worker-memo change messages keyed by ``id_path-worker_id`` of their first row."""
     env = envelopes(binlog)
-    kept = env.where(F.col("is_envelope") & (F.col("env.database") == "crm")
+    kept = keep_rows(env, F.col("is_envelope") & (F.col("env.database") == "crm")
                      & (F.col("env.table") == "worker_memo"))
     first = F.try_element_at(F.col("env.data"), F.lit(1))
     key = F.concat_ws("-", F.coalesce(F.try_element_at(first, F.lit("id_path")), F.lit("")),
@@ -101,4 +102,4 @@ def roster_counters(messages: DataFrame, roster: DataFrame) -> DataFrame:
 def roster_message_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counters of on-duty workers' message running totals, from worker-memo messages."""
     return roster_counters(memo_messages(read_table(spark, tables_dir, "binlog")),
-                           read_table(spark, tables_dir, "duty_roster"))
+                           read_table(spark, tables_dir, "duty_roster", spread=False))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions import localtime as lt
 from eventide.functions.jsontext import is_json_object
 from eventide.functions.text import has_non_space
+from eventide.operators.rows import keep_rows
 from eventide.operators.state import first_per_group, first_seen_ttl
 from eventide.plans.views import ENVELOPE_TOPIC, envelope_message
 from eventide.sources.topics import ARRIVAL_ORDER, read_table
@@ -30,7 +31,7 @@ def owner_route(worker_id) -> F.Column:
 def _records(view_log: DataFrame, topic: str) -> DataFrame:
     return (view_log.where(F.col("topic") == topic)
             .select(*ARRIVAL_ORDER, "value")
-            .dropDuplicates(list(POSITION)))
+            .distinct())
 
 
 def route_first_visits(view_log: DataFrame, ttl_seconds: int = 86400) -> DataFrame:
@@ -46,7 +47,7 @@ def route_first_visits(view_log: DataFrame, ttl_seconds: int = 86400) -> DataFra
         *ARRIVAL_ORDER, "value",
         F.when(clean, F.get_json_object(value, "$.phone")).alias("phone"),
         F.when(clean, F.get_json_object(value, "$.workerId")).alias("worker_id"))
-    views = parsed.where(F.col("phone").isNotNull())
+    views = keep_rows(parsed, F.col("phone").isNotNull())
     passed = first_seen_ttl(views, "phone", "src_ts", list(POSITION), ttl_seconds)
     marks = passed.select(*POSITION, F.lit(True).alias("_passed"))
     routed = parsed.join(marks, list(POSITION), "left")
@@ -78,7 +79,7 @@ def route_daily_first_visits(view_log: DataFrame, doc_prefix: str = f"{ENVELOPE_
               .withColumn("phone", F.get_json_object("message", "$.phone"))
               .withColumn("worker_id", F.get_json_object("message", "$.workerId"))
               .withColumn("day", lt.local_date("src_ts")))
-    firsts = first_per_group(parsed.where(F.col("phone").isNotNull()), ["phone", "day"],
+    firsts = first_per_group(keep_rows(parsed, F.col("phone").isNotNull()), ["phone", "day"],
                              list(ARRIVAL_ORDER), list(POSITION))
     marks = firsts.select(*POSITION, F.lit(True).alias("_passed"))
     routed = parsed.join(marks, list(POSITION), "left")

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.text import COMMA_REGEX, integer_or_null, split_fields
+from eventide.functions.text import COMMA, integer_or_null, split_fields
 from eventide.operators.patterns import consecutive_matches
+from eventide.operators.rows import keep_rows
 from eventide.operators.sequence import arrival_watermark
-from eventide.sources.topics import ARRIVAL_ORDER, once_per_record, read_table
+from eventide.sources.topics import ARRIVAL_ORDER, POSITION_KEY, once_per_record, read_table
 
 EVENT_ORDER = ("ts", "src_partition", "src_offset")
 
@@ -26,7 +27,7 @@ def parse_logins(login_log: DataFrame) -> DataFrame:
     A line needs at least 4 comma-separated fields (later ones are ignored);
     user id (field 0) and epoch milliseconds (field 3) must be integers.
     """
-    f = split_fields("value", COMMA_REGEX)
+    f = split_fields("value", COMMA)
     df = (login_log.select("topic", "src_partition", "src_offset", "src_ts", "value",
                            f.alias("_f"))
           .withColumn("user_id", integer_or_null(F.get(F.col("_f"), 0)))
@@ -41,7 +42,7 @@ def parse_logins(login_log: DataFrame) -> DataFrame:
 
 def login_quarantine(login_log: DataFrame) -> DataFrame:
     """Lines that fail to parse, with their text and the reason."""
-    return once_per_record(parse_logins(login_log).where(F.col("problem").isNotNull())
+    return once_per_record(keep_rows(parse_logins(login_log), F.col("problem").isNotNull())
                            .select("topic", "src_partition", "src_offset", "src_ts",
                                    "value", "problem"))
 
@@ -49,7 +50,7 @@ def login_quarantine(login_log: DataFrame) -> DataFrame:
 def good_logins(login_log: DataFrame) -> DataFrame:
     """Parsed records, one row per delivered record."""
     return once_per_record(
-        parse_logins(login_log).where(F.col("problem").isNull())
+        keep_rows(parse_logins(login_log), F.col("problem").isNull())
         .select("topic", "src_partition", "src_offset", "src_ts", "user_id", "ip", "state", "ts"))
 
 
@@ -158,8 +159,7 @@ def session_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source line once, unchanged, with its source position, ready to republish."""
     lines = read_table(spark, tables_dir, "login_log").where(F.col("value").isNotNull())
-    return (lines.select("src_partition", "src_offset", "value")
-            .dropDuplicates(["src_partition", "src_offset"]))
+    return once_per_record(lines.select("src_partition", "src_offset", "value"), POSITION_KEY)
 
 
 def message_counts(records: DataFrame) -> DataFrame:
@@ -171,6 +171,6 @@ def message_counts(records: DataFrame) -> DataFrame:
 
 def message_counts_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count identical messages on the login topic."""
-    records = read_table(spark, tables_dir, "login_log").select(
-        "src_partition", "src_offset", "value").dropDuplicates(["src_partition", "src_offset"])
+    records = once_per_record(read_table(spark, tables_dir, "login_log").select(
+        "src_partition", "src_offset", "value"), POSITION_KEY)
     return message_counts(records)

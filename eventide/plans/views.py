@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions import localtime as lt
 from eventide.functions.jsontext import is_json_object
 from eventide.functions.text import integer_or_null, jvm_trim
+from eventide.operators.rows import keep_rows
 from eventide.operators.sequence import time_bucket
 from eventide.operators.windows import (count_window_sums, early_results, max_window_sum,
                                         running_totals)
@@ -47,9 +48,8 @@ def parse_views(view_log: DataFrame) -> DataFrame:
     (decimal(18,2) or null) and ``action`` (integer or null).
     """
     text = view_json(F.col("topic"), F.col("value"))
-    views = (view_log.select("topic", "src_partition", "src_offset", "src_ts",
-                             text.alias("_view"))
-             .where(is_json_object(F.col("_view")))
+    texts = view_log.select("topic", "src_partition", "src_offset", "src_ts", text.alias("_view"))
+    views = (keep_rows(texts, is_json_object(F.col("_view")))
              .select("topic", "src_partition", "src_offset", "src_ts",
                      F.from_json("_view", VIEW_SCHEMA).alias("v"))
              .select("topic", "src_partition", "src_offset", "src_ts", "v.*"))
@@ -60,7 +60,7 @@ def parse_views(view_log: DataFrame) -> DataFrame:
 
 
 def city_views(view_log: DataFrame) -> DataFrame:
-    views = parse_views(view_log).where(F.col("cityName").isNotNull())
+    views = keep_rows(parse_views(view_log), F.col("cityName").isNotNull())
     return views.withColumn("city_name", F.col("cityName"))
 
 
@@ -85,9 +85,9 @@ def daily_window_sum_early(spark: SparkSession, tables_dir: str, tick_seconds: i
 def sliding_window_sum(spark: SparkSession, tables_dir: str, size: str = "1 hour",
                        slide: str = "10 minutes") -> DataFrame:
     """Views and price totals per city code over sliding event-time windows."""
-    views = (city_views(read_table(spark, tables_dir, "view_log"))
-             .withColumn("event_ts", lt.parse_local(F.col("viewTime")))
-             .where(F.col("event_ts").isNotNull()))
+    views = keep_rows(city_views(read_table(spark, tables_dir, "view_log"))
+                      .withColumn("event_ts", lt.parse_local(F.col("viewTime"))),
+                      F.col("event_ts").isNotNull())
     return (views.groupBy("city_name", F.window("event_ts", size, slide).alias("w"))
             .agg(F.count(F.lit(1)).alias("views"), F.sum("price_value").alias("total_price"))
             .select("city_name", F.col("w.start").alias("window_start"),
@@ -100,9 +100,9 @@ def sliding_window_sum(spark: SparkSession, tables_dir: str, size: str = "1 hour
 
 def phone_views(view_log: DataFrame) -> DataFrame:
     """Views with a phone and an integer action type."""
-    return (parse_views(view_log)
-            .where(F.col("phone").isNotNull() & F.col("action").isNotNull())
-            .select("phone", *ARRIVAL_ORDER, "action"))
+    views = keep_rows(parse_views(view_log),
+                      F.col("phone").isNotNull() & F.col("action").isNotNull())
+    return views.select("phone", *ARRIVAL_ORDER, "action")
 
 
 def _arrival_bucket() -> Column:

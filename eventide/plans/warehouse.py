@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import localtime as lt
-from eventide.functions.text import COMMA_REGEX, integer_or_null, jvm_trim, split_fields
+from eventide.functions.text import COMMA, integer_or_null, jvm_trim, split_fields
 from eventide.operators import cdc
 from eventide.operators.hierarchy import ancestry, flatten_three_levels
+from eventide.operators.rows import keep_rows
 from eventide.operators.sequence import keyed_positions
 from eventide.sources.cells import latest_cells
 from eventide.sources.topics import once_per_record, read_table
@@ -116,7 +117,7 @@ def area_store(area_cells: DataFrame, binlog: DataFrame) -> DataFrame:
 
 def area_store_from_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The area store brought up to date with the change log."""
-    return area_store(read_table(spark, tables_dir, "area_cells"),
+    return area_store(read_table(spark, tables_dir, "area_cells", spread=False),
                       read_table(spark, tables_dir, "binlog"))
 
 
@@ -136,13 +137,13 @@ def area_dimension_of(area_cells: DataFrame, binlog: DataFrame) -> DataFrame:
 
 def area_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per area with its parent city and grandparent province."""
-    return area_dimension_of(read_table(spark, tables_dir, "area_cells"),
+    return area_dimension_of(read_table(spark, tables_dir, "area_cells", spread=False),
                              read_table(spark, tables_dir, "binlog"))
 
 
 def area_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every area: root, depth and the id path up the parent links."""
-    nodes = area_nodes(area_store(read_table(spark, tables_dir, "area_cells"),
+    nodes = area_nodes(area_store(read_table(spark, tables_dir, "area_cells", spread=False),
                                   read_table(spark, tables_dir, "binlog")))
     return ancestry(nodes)
 
@@ -173,7 +174,7 @@ def city_totals(orders: DataFrame, dimension: DataFrame) -> DataFrame:
 def city_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order money and count per city from the current order store."""
     binlog = read_table(spark, tables_dir, "binlog")
-    dimension = area_dimension_of(read_table(spark, tables_dir, "area_cells"), binlog)
+    dimension = area_dimension_of(read_table(spark, tables_dir, "area_cells", spread=False), binlog)
     return city_totals(order_store(binlog), dimension)
 
 
@@ -230,7 +231,7 @@ def city_changelog(changes: DataFrame, dimension: DataFrame) -> DataFrame:
 def city_order_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City totals emitted after every order change that alters them (additions only)."""
     binlog = read_table(spark, tables_dir, "binlog")
-    dimension = area_dimension_of(read_table(spark, tables_dir, "area_cells"), binlog)
+    dimension = area_dimension_of(read_table(spark, tables_dir, "area_cells", spread=False), binlog)
     return city_changelog(order_changes(binlog), dimension)
 
 
@@ -247,7 +248,7 @@ def score_changes(binlog: DataFrame) -> DataFrame:
     """Typed columns from the first row of every listing-score change message."""
     env = envelopes(binlog)
     db, tb = F.lower(F.col("env.database")), F.lower(F.col("env.table"))
-    kept = env.where(F.col("is_envelope") & (db == "qa") & (tb == "listing_score"))
+    kept = keep_rows(env, F.col("is_envelope") & (db == "qa") & (tb == "listing_score"))
     first = F.try_element_at(F.col("env.data"), F.lit(1))
     out = kept.select("src_partition", "src_offset",
                       *[cdc.field(first, src).alias(dst) for src, dst in SCORE_FIELDS])
@@ -268,7 +269,7 @@ SKIPPED_TAG = "1"
 
 def memo_tags(other2: F.Column) -> F.Column:
     """Tags of a memo: ``other2`` split on commas, without tag ``1``."""
-    return F.filter(split_fields(other2, COMMA_REGEX), lambda t: t != SKIPPED_TAG)
+    return F.filter(split_fields(other2, COMMA), lambda t: t != SKIPPED_TAG)
 
 
 def memo_deltas(binlog: DataFrame) -> DataFrame:
@@ -278,7 +279,7 @@ def memo_deltas(binlog: DataFrame) -> DataFrame:
     fields count as empty text. Deltas keep their order within the record.
     """
     env = envelopes(binlog)
-    kept = env.where(F.col("is_envelope") & (F.col("env.database") == "crm")
+    kept = keep_rows(env, F.col("is_envelope") & (F.col("env.database") == "crm")
                      & (F.col("env.table") == "worker_memo"))
     data0 = F.try_element_at(F.col("env.data"), F.lit(1))
     old0 = F.try_element_at(F.col("env.old"), F.lit(1))

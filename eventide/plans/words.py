@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.text import SPACE_REGEX, split_fields, split_lines
+from eventide.functions.text import SPACE, split_fields, split_lines
 from eventide.operators.sequence import keyed_positions
 from eventide.sources.topics import read_table
 
@@ -27,7 +27,7 @@ def lines_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 def tokens_of(lines: DataFrame) -> DataFrame:
     """One row per token occurrence with its 0-based position in the line."""
     return lines.select("doc_id", "line_no", "line",
-                        F.posexplode(split_fields("line", SPACE_REGEX)).alias("token_pos", "word"))
+                        F.posexplode(split_fields("line", SPACE)).alias("token_pos", "word"))
 
 
 def word_totals(tokens: DataFrame) -> DataFrame:
@@ -65,8 +65,31 @@ def word_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         *TOKEN_ORDER, "word", "running_count")
 
 
+def line_totals(lines: DataFrame, docs_per_bucket: int = 1024) -> DataFrame:
+    """Running totals keyed by whole line text, one per token, in token order.
+
+    All tokens of a line are adjacent in token order, so the total at token
+    ``k`` of a line is the number of tokens of equal lines earlier in the
+    order plus ``k + 1``. The shuffles run on one narrow row per line, keyed
+    by a SHA-256 digest of the text, and the tokens (each repeating its
+    line's text) are only produced at the end, without another shuffle.
+    """
+    per_line = lines.select("doc_id", "line_no", "line",
+                            F.sha2("line", 256).alias("_line_key"),
+                            F.size(split_fields("line", SPACE)).alias("_n"))
+    narrow = per_line.select("doc_id", "line_no", "_line_key", "_n",
+                             F.floor(F.col("doc_id") / docs_per_bucket).alias("_bucket"))
+    counted = keyed_positions(narrow, ["_line_key"], ["doc_id", "line_no"], "_bucket",
+                              sums=["_n"]).select("doc_id", "line_no",
+                                                  (F.col("_n_upto") - F.col("_n")).alias("_base"))
+    with_base = per_line.join(counted, ["doc_id", "line_no"])
+    return with_base.select(
+        "doc_id", "line_no", "line", "_base",
+        F.posexplode(split_fields("line", SPACE)).alias("token_pos", "_word")).select(
+        *TOKEN_ORDER, "line", (F.col("_base") + F.col("token_pos") + 1).alias("running_total"))
+
+
 def line_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals keyed by the whole line text, one added per token of the line."""
-    tokens = documents_tokens(spark, tables_dir).select(*TOKEN_ORDER, "line")
-    return running_counts(tokens, "line", "running_total").select(
-        *TOKEN_ORDER, "line", "running_total")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_totals(lines_of(docs))

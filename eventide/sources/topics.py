@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RECORD_KEY = ("topic", "src_partition", "src_offset")
+POSITION_KEY = ("src_partition", "src_offset")  # the key within one topic
 ARRIVAL_ORDER = ("src_ts", "src_partition", "src_offset")
 
 
@@ -18,18 +19,36 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Load one parquet table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True
+               ) -> DataFrame:
+    """Load one parquet table of a tables folder.
+
+    With ``spread``, a table whose scan yields fewer splits than the cluster
+    has cores (a few large row groups) is redistributed round-robin so the
+    row-by-row parsing that follows uses every core. A large table already
+    scans as many splits and is left as it is, so this never adds a shuffle
+    at scale.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def once_per_record(df: DataFrame, key=RECORD_KEY) -> DataFrame:
     """Keep one row per delivered record.
 
-    Only the key columns are compared, so the values never travel through the
-    hash comparison; partial aggregation removes copies before the shuffle.
+    Copies of a record are identical rows and ``df`` keeps the key columns, so
+    a whole-row ``distinct`` leaves exactly one row per record. ``distinct`` is
+    a hash aggregate that drops copies inside each task before the shuffle;
+    ``dropDuplicates`` on string columns would plan a sort-based aggregate.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,

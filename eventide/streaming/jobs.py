@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions import localtime as lt
+from eventide.operators.rows import keep_rows
 from eventide.plans.clickstream import GROUP, parse_beacons
 from eventide.plans.warehouse import (CHANGE_ORDER, ORDER_FIELDS, area_dimension_of,
                                       city_totals, order_changes)
@@ -51,7 +52,7 @@ def daily_report_stream(records: DataFrame, late_delay: str = "12 hours") -> Dat
     largest event time by ``late_delay``, so beacons up to that late still
     count and a day's state is dropped once the day is complete.
     """
-    beacons = (parse_beacons(records).where(F.col("problem").isNull())
+    beacons = (keep_rows(parse_beacons(records), F.col("problem").isNull())
                .select(*RECORD_KEY, "url", "visitor", "report_type", "report_id", "ts")
                .withWatermark("ts", late_delay)
                .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
@@ -147,7 +148,7 @@ def city_order_totals_stream(spark: SparkSession, tables_dir: str,
             raise ValueError("set spark.checkpoint.dir to a shared folder, or pass work_dir")
         work_dir = f"{base.rstrip('/')}/city_order_totals_stream-{uuid.uuid4().hex}"
     binlog = read_table(spark, tables_dir, "binlog")
-    dimension = area_dimension_of(read_table(spark, tables_dir, "area_cells"), binlog)
+    dimension = area_dimension_of(read_table(spark, tables_dir, "area_cells", spread=False), binlog)
     dimension = dimension.cache()
     stream = read_dump_stream(spark, tables_dir, "binlog")
     query = start_city_totals(stream, dimension, work_dir, f"{work_dir}/_checkpoint",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions import localtime as lt
 from eventide.functions.jsontext import is_json_object
 from eventide.functions.reports import report_id, report_type
-from eventide.functions.text import (DOUBLE_PIPE_REGEX, SPACE_REGEX, between_markers,
+from eventide.functions.text import (DOUBLE_PIPE, SPACE, between_markers,
                                      split_fields)
 from eventide.plans.clickstream import reporting_periods
 
@@ -20,7 +20,7 @@ def _one_col(spark, values, ddl="v string"):
 
 def test_split_follows_jvm_rules(spark):
     df = _one_col(spark, ["a  b ", "", " ", "a,b,,", ",,", None])
-    got = [r[0] for r in df.select(split_fields("v", SPACE_REGEX)).collect()]
+    got = [r[0] for r in df.select(split_fields("v", SPACE)).collect()]
     assert got[0] == ["a", "", "b"]
     assert got[1] == [""]
     assert got[2] == []
@@ -32,7 +32,7 @@ def test_split_follows_jvm_rules(spark):
 
 def test_split_on_two_pipes_scans_left_to_right(spark):
     df = _one_col(spark, ["a|||", "a||||", "||b"])
-    got = [r[0] for r in df.select(split_fields("v", DOUBLE_PIPE_REGEX)).collect()]
+    got = [r[0] for r in df.select(split_fields("v", DOUBLE_PIPE)).collect()]
     assert got == [["a", "|"], ["a"], ["", "b"]]
 
 
