@@ -29,17 +29,25 @@ def split_fields(col: Column | str, sep: str) -> Column:
 
     ``""`` gives one empty field and a value made only of separators gives no
     field at all; leading and inner empty fields are kept. Null stays null.
-    Separators match left to right, as in ``split``, so ``a|||`` split on
-    ``||`` gives ``a`` and ``|``.
+    ``sep`` is one character or one character repeated (such as ``||``).
+    Trailing separators are trimmed before the one ``split``. Separators match
+    left to right, so with a multi-character separator a run of ``k``
+    separator characters at the end is trailing empty fields only when ``k``
+    is a multiple of the separator's length; otherwise the run ends in a
+    non-empty last field (``a|||`` split on ``||`` is ``a`` and ``|``).
     """
+    if len(set(sep)) != 1:
+        raise ValueError("separator must be one character, possibly repeated")
     col = _col(col)
-    parts = F.split(col, _java_regex(sep), -1)
-    # 1-based position, counted from the end, of the last non-empty field.
-    last_filled = F.array_position(F.reverse(F.transform(parts, lambda x: x != "")), True)
-    return (F.when(col.isNull(), F.lit(None).cast("array<string>"))
-            .when(col == "", F.array(F.lit("")))
-            .when(last_filled == 0, F.array().cast("array<string>"))
-            .otherwise(F.slice(parts, 1, F.size(parts) - last_filled + 1)))
+    regex = _java_regex(sep)
+    stripped = F.rtrim(col, F.lit(sep[0]))
+    out = (F.when(col.isNull(), F.lit(None).cast("array<string>"))
+           .when(col == "", F.array(F.lit(""))))
+    if len(sep) > 1:
+        run = F.length(col) - F.length(stripped)
+        out = out.when(run % len(sep) != 0, F.split(col, regex, -1))
+    return (out.when(stripped == "", F.array().cast("array<string>"))
+            .otherwise(F.split(stripped, regex, -1)))
 
 
 def after_first(col: Column | str, marker: str) -> Column:
