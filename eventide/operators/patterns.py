@@ -45,3 +45,37 @@ def consecutive_matches(df: DataFrame, keys: Sequence[str], ts: str,
     return matched.select(*keys,
                           *[F.col(f"_first_{c}").alias(f"first_{c}") for c in cols],
                           *[F.col(c).alias(f"last_{c}") for c in cols])
+
+
+def match_sequence(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
+                   steps: Sequence[tuple[str, Column]], within_seconds: float,
+                   carry: Sequence[str] = (), bucket_seconds: int = 3600) -> DataFrame:
+    """Named steps on strictly adjacent rows of a key, each with its own predicate.
+
+    A match is ``len(steps)`` consecutive rows (in ``order``) where row ``i``
+    satisfies step ``i``, and the last row is less than ``within_seconds``
+    after the first. Matches may overlap. Returns the keys and, per step name
+    ``s``, ``s_<c>`` for ``ts`` and each ``carry`` column.
+    """
+    keys = list(keys)
+    cols = [ts, *carry]
+    flags = [f"_step{i}" for i in range(len(steps))]
+    rows = df.select(*keys, *dict.fromkeys([*order, *cols]),
+                     *[F.coalesce(pred, F.lit(False)).alias(flag)
+                       for flag, (_, pred) in zip(flags, steps)],
+                     time_bucket(ts, bucket_seconds).alias("_bucket"))
+    seq = keyed_positions(rows, keys, order, "_bucket")
+    last = len(steps) - 1
+    out = seq.where(F.col(flags[last]) & (F.col("row_no") > last))
+    for i in range(last):
+        earlier = seq.where(F.col(flags[i]))
+        out = rows_back(out, keys, last - i, cols, f"_s{i}_", right=earlier, how="inner")
+    within = F.expr(f"INTERVAL {int(within_seconds * 1_000_000)} MICROSECONDS")
+    first_ts = F.col(f"_s0_{ts}") if last > 0 else F.col(ts)
+    matched = out.where(F.col(ts) < first_ts + within)
+    picks = []
+    for i, (name, _) in enumerate(steps):
+        for c in cols:
+            src = F.col(c) if i == last else F.col(f"_s{i}_{c}")
+            picks.append(src.alias(f"{name}_{c}"))
+    return matched.select(*keys, *picks)

@@ -11,14 +11,14 @@ from eventide.operators.sequence import time_bucket
 from eventide.session import checkpoint_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     """Cut the lineage of an iteration's result.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder when
-    one is configured, so a lost executor only costs a re-read; otherwise the
-    rows are cached and counted.
+    With ``reliable`` and a shared checkpoint folder configured, the rows are
+    written there (``checkpoint``), so a lost executor only costs a re-read;
+    otherwise they are cached and counted, which keeps later plans small.
     """
-    if checkpoint_dir(df.sparkSession):
+    if reliable and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     df = df.cache()
     df.count()
@@ -58,8 +58,10 @@ def first_seen_ttl(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str]
                        .select(key, order.alias("_row")))
         later_bucket = (firsts.join(target.withColumnRenamed("_b", "_tb"), [key])
                         .where(F.col("_b") > F.col("_tb")).select(key, "_row"))
+        # Checkpoint every round: the next round's plan then starts from
+        # stored rows instead of carrying all earlier rounds' plans.
         nxt = materialize(same_bucket.unionByName(later_bucket)
-                           .groupBy(key).agg(F.min("_row").alias("_row")))
+                          .groupBy(key).agg(F.min("_row").alias("_row")))
         if nxt.isEmpty():
             break
         passed.append(nxt)

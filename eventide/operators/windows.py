@@ -73,3 +73,27 @@ def early_results(df: DataFrame, group: Sequence[str], arrival_ts: str, tick_sec
 
 def hour_bucket(ts: str) -> Column:
     return time_bucket(ts, 3600)
+
+
+def session_numbers(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
+                    gap_seconds: float, bucket_seconds: int = 3600) -> DataFrame:
+    """Number each key's sessions: a new session starts when a row follows the
+    previous row of its key by more than ``gap_seconds`` (rows exactly one gap
+    apart stay together). Adds ``session_no`` (1-based).
+
+    The previous row comes from an equi-join on ``(key, row_no - 1)`` and the
+    session number is a running count of session starts, both from
+    :func:`keyed_positions`, so one very active key is split over many tasks
+    instead of being sorted in one.
+    """
+    keys = list(keys)
+    rows = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
+    seq = keyed_positions(rows, keys, order, "_bucket")
+    gap = F.expr(f"INTERVAL {int(gap_seconds * 1_000_000)} MICROSECONDS")
+    prev = rows_back(seq, keys, 1, [ts], "_prev_")
+    starts = prev.withColumn("_start", (F.col(f"_prev_{ts}").isNull()
+                                        | (F.col(ts) > F.col(f"_prev_{ts}") + gap)).cast("int"))
+    numbered = keyed_positions(starts.drop("row_no", f"_prev_{ts}"), keys, order, "_bucket",
+                               sums=["_start"])
+    return (numbered.withColumnRenamed("_start_upto", "session_no")
+            .drop("_start", "_bucket", "row_no"))

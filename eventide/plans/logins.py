@@ -16,6 +16,7 @@ from eventide.functions.text import COMMA, integer_or_null, split_fields
 from eventide.operators.patterns import consecutive_matches
 from eventide.operators.rows import keep_rows
 from eventide.operators.sequence import arrival_watermark
+from eventide.operators.windows import session_numbers
 from eventide.sources.topics import ARRIVAL_ORDER, POSITION_KEY, once_per_record, read_table
 
 EVENT_ORDER = ("ts", "src_partition", "src_offset")
@@ -142,13 +143,21 @@ def watermark_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_stats(good_logins(read_table(spark, tables_dir, "login_log")))
 
 
-def session_stats(logins: DataFrame, gap: str = "10 seconds") -> DataFrame:
-    """Processing-time sessions per user: a session ends one gap after its last record."""
-    return (logins.groupBy("user_id", F.session_window("src_ts", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("attempts"),
+def session_stats(logins: DataFrame, gap_seconds: float = 10) -> DataFrame:
+    """Processing-time sessions per user: a session ends one gap after its last record.
+
+    Sessions are numbered with :func:`session_numbers` (skew-split), then each
+    session is one partial aggregate. The streaming form of this job would use
+    ``session_window``, which Structured Streaming keeps as state.
+    """
+    numbered = session_numbers(logins, ["user_id"], "src_ts", list(ARRIVAL_ORDER), gap_seconds)
+    gap = F.expr(f"INTERVAL {int(gap_seconds * 1_000_000)} MICROSECONDS")
+    return (numbered.groupBy("user_id", "session_no")
+            .agg(F.min("src_ts").alias("session_start"),
+                 (F.max("src_ts") + gap).alias("session_end"),
+                 F.count(F.lit(1)).alias("attempts"),
                  F.count(F.when(F.col("state") == "fail", 1)).alias("failures"))
-            .select("user_id", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "attempts", "failures"))
+            .select("user_id", "session_start", "session_end", "attempts", "failures"))
 
 
 def session_sums(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,7 +97,9 @@ def start_city_totals(records: DataFrame, dimension: DataFrame, work_dir: str,
     """
     spark = records.sparkSession
     orders = KeyedTable(spark, f"{work_dir}/orders", ["order_id"], "seq")
-    result = KeyedTable(spark, f"{work_dir}/city_totals", ["city", "province"], "_version")
+    # City totals are one row per city: a few buckets keep each rewrite small.
+    result = KeyedTable(spark, f"{work_dir}/city_totals", ["city", "province"], "_version",
+                        buckets=8)
     dim = dimension.select("area_id", "city", "province")
 
     def area_of(df: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def city_order_totals_stream(spark: SparkSession, tables_dir: str,
                               available_now=True)
     query.awaitTermination()
     totals = KeyedTable(spark, f"{work_dir}/city_totals", ["city", "province"],
-                        "_version").read()
+                        "_version", buckets=8).read()
     if totals is None:
         return spark.createDataFrame([], "city STRING, province STRING, "
                                          "order_money DECIMAL(28,2), order_count BIGINT")

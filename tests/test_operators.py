@@ -210,8 +210,9 @@ def test_failure_bursts_report_every_window(spark):
 
 
 def test_sessions_merge_rows_one_gap_apart(spark):
-    rows = [(1, ts(s), "fail") for s in (0, 10, 20.001)]
-    df = spark.createDataFrame(rows, "user_id long, src_ts timestamp, state string")
+    rows = [(1, ts(s), 0, i, "fail") for i, s in enumerate((0, 10, 20.001))]
+    df = spark.createDataFrame(rows, "user_id long, src_ts timestamp, src_partition int, "
+                                     "src_offset long, state string")
     assert sorted(r["attempts"] for r in session_stats(df).collect()) == [1, 2]
 
 

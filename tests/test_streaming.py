@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from eventide.plans import clickstream, warehouse
@@ -14,11 +18,17 @@ from eventide.streaming import jobs
 
 
 def _split_dump(spark, tables_dir, name, parts, folder):
-    """Write a table as several files in arrival order, so a replay runs several micro-batches
-    the way a live topic would deliver them."""
+    """Write a table as several files in arrival order, one write after the other, so a
+    replay with one file per micro-batch delivers them the way a live topic would."""
     df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
     target = os.path.join(folder, f"{name}.parquet")
-    df.repartitionByRange(parts, "src_ts").sortWithinPartitions("src_ts").write.parquet(target)
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("src_ts", "src_partition",
+                                                                       "src_offset")))
+    ranked = ranked.cache()
+    for part in range(1, parts + 1):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1) \
+            .write.mode("append").parquet(target)
+        time.sleep(1.1)
     return target
 
 
