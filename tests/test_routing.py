@@ -71,3 +71,17 @@ def test_match_sequence_on_adjacent_rows(spark):
                          [("begin", fail), ("next", fail)], 10, carry=["src_offset"])
     got = sorted((r["user_id"], r["begin_src_offset"], r["next_src_offset"]) for r in out.collect())
     assert got == [(1, 0, 1), (2, 5, 6), (2, 6, 7)]
+
+
+def test_read_json_table_types_and_tolerates_junk(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from eventide.sources.jsontable import read_json_table
+
+    rows = ['{"id": "7", "name": "a"}', '{"id": 8}', '{"name": "b"}', '{"id": "x"}', "junk"]
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    out = read_json_table(spark.createDataFrame([(v,) for v in rows], "value string"), schema,
+                          view_name="messages")
+    assert sorted((tuple(r) for r in out.collect()), key=str) == sorted(
+        [(7, "a"), (8, None), (None, "b"), (None, None)], key=str)
+    assert spark.sql("SELECT count(*) FROM messages").first()[0] == 4
