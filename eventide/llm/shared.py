@@ -36,7 +36,17 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/eventide-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    # What the write shuffled is of no use once it is stored; Spark then removes it at once.
+    clean_up = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(clean_up, None)
+    spark.conf.set(clean_up, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(clean_up)
+        else:
+            spark.conf.set(clean_up, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
