@@ -4,8 +4,8 @@ Documents with equal shingle sets are one class, represented by its smallest
 id. Each class posts its signature under every coordinate-value pair. Values
 held once cannot match and are skipped; a class that shares too few of its
 values with anyone is dropped. Of the rest only the rarest values of a class are
-joined: two classes that agree in at least `MATCHES` coordinates must meet in one
-of them. Every bucket is first compared with its smallest member only, which
+joined: two classes that agree in enough coordinates must meet in one of them, and
+equal values are counted there before a pair counts as a candidate. Every bucket is first compared with its smallest member only, which
 joins large groups of copies at linear cost, then classes still apart are
 compared with each other. All links are confirmed on the whole shingle sets.
 """
@@ -13,6 +13,7 @@ compared with each other. All links are confirmed on the whole shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +24,29 @@ from eventide.llm.components import connected_components
 from eventide.llm.shared import read_table, stored
 from eventide.llm.textblocks import mix, shingle_hashes, text_blocks
 
-COORDINATES = 64
-# Two sets of Jaccard similarity 0.8 agree in fewer coordinates once in 100,000 pairs, of 0.85 in
-# 10 million.
-MATCHES = 37
-PACKED = COORDINATES // 8
+# Coordinates that are posted, and those counted to judge a pair, of which one byte is kept.
+POSTED, COUNTED = 64, 256
+PACKED = COUNTED // 8
+MISS_CHANCE = 1e-4
 SIGNATURE = ("doc_id long, n_shingles long, set_key binary, signature array<long>, "
              + ", ".join(f"p{i} long" for i in range(PACKED)))
 
 
+def least_matches(percent: int, coordinates: int) -> int:
+    """Equal values that a pair of this similarity has, but for a chance of `MISS_CHANCE`."""
+    share, missed, matches = percent / 100, 0.0, 0
+    while True:
+        missed += comb(coordinates, matches) * share ** matches * (1 - share) ** (coordinates - matches)
+        if missed > MISS_CHANCE:
+            return matches
+        matches += 1
+
+
 def minhash(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of `COORDINATES` minimum hashes for every document that has shingles."""
+    """A row of `COUNTED` minimum hashes for every document that has shingles."""
     starts = bounds[:-1][np.diff(bounds) > 0]
-    out = np.zeros((len(starts), COORDINATES), np.uint64)
-    for place in range(COORDINATES if len(starts) else 0):
+    out = np.zeros((len(starts), COUNTED), np.uint64)
+    for place in range(COUNTED if len(starts) else 0):
         factor, shift = mix(np.array([2 * place + 1, 2 * place + 2], np.uint64))
         out[:, place] = np.minimum.reduceat(shingles * (factor | np.uint64(1)) + shift, starts)
     return mix(out)
@@ -45,8 +55,8 @@ def minhash(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def sketch(docs: DataFrame, words: int) -> DataFrame:
     """Shingle count, 128-bit key of the shingle set and MinHash signature of every document.
 
-    A signature's values hold their coordinate in the low six bits; ``p0`` and
-    on are one byte of every value, to compare two signatures by counting bits.
+    The posted values hold their coordinate in the low six bits; ``p0`` and on have
+    one byte of each counted value.
     """
     import hashlib
 
@@ -58,11 +68,11 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
                 own = np.unique(shingles[start:end])
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-            signed = np.zeros((len(sizes), COORDINATES), np.uint64)
+            signed = np.zeros((len(sizes), COUNTED), np.uint64)
             signed[np.diff(bounds) > 0] = minhash(shingles, bounds)
             packed = np.ascontiguousarray((signed >> np.uint64(32)).astype(np.uint8)).view(np.int64)
-            places = (signed & ~np.uint64(63)) | np.arange(COORDINATES, dtype=np.uint64)
-            ends = np.arange(0, len(sizes) * COORDINATES + 1, COORDINATES, dtype=np.int32)
+            places = (signed[:, :POSTED] & ~np.uint64(63)) | np.arange(POSTED, dtype=np.uint64)
+            ends = np.arange(0, len(sizes) * POSTED + 1, POSTED, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(places.view(np.int64).ravel())),
@@ -73,27 +83,28 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
 
 
 def alike(a: str, b: str, percent: int) -> Column:
-    """Whether two classes can be similar enough, from their sizes and packed signatures.
-
-    An unequal value differs in four of its eight bits on average; the allowance
-    of five standard deviations lets all pairs with `MATCHES` equal values pass.
-    """
-    unequal = COORDINATES - MATCHES
-    most = int(4 * unequal + 5 * (2 * unequal) ** 0.5)
-    bits = sum((F.bit_count(F.col(f"{a}.p{i}").bitwiseXOR(F.col(f"{b}.p{i}")))
-                for i in range(PACKED)), F.lit(0))
+    """Whether two classes can be similar enough, from their sizes and equal signature bytes."""
+    unequal = F.lit(0)
+    for place in range(PACKED):
+        bits = F.col(f"{a}.p{place}").bitwiseXOR(F.col(f"{b}.p{place}"))
+        for shift in (4, 2, 1):  # gathers each byte's bits in its lowest
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        unequal = unequal + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
     small, large = (pick(f"{a}.n_shingles", f"{b}.n_shingles") for pick in (F.least, F.greatest))
-    return (100 * small >= percent * large) & (bits <= most)
+    return (100 * small >= percent * large) & (unequal <= COUNTED - least_matches(percent, COUNTED))
+
 
+def postings(classes: DataFrame, matches: int) -> DataFrame:
+    """``(value, a class's columns)`` for the rarest values of every class that can have a partner.
 
-def postings(classes: DataFrame) -> DataFrame:
-    """``(value, a class's columns)`` for the rarest values of every class that can have a partner."""
+    A partner shares at least ``matches`` values.
+    """
     values = classes.select("doc_id", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = (values.join(shared, "value").groupBy("doc_id")
               .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("ranked"))
-              .where(F.size("ranked") >= MATCHES))
-    rarest = F.slice("ranked", 1, F.size("ranked") - MATCHES + 1)
+              .where(F.size("ranked") >= matches))
+    rarest = F.slice("ranked", 1, F.size("ranked") - matches + 1)
     return (ranked.select("doc_id", F.explode(rarest).alias("rare"))
             .join(classes.drop("signature"), "doc_id")
             .select(F.col("rare.value").alias("value"), "doc_id", "n_shingles",
@@ -140,7 +151,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5) -> DataF
     members = comparable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     classes = comparable.join(members, "set_key").where("doc_id = first_id").select(
         "doc_id", *columns).dropDuplicates(["doc_id"])
-    posted = stored(postings(classes))
+    posted = stored(postings(classes, least_matches(percent, POSTED)))
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(
         posted.select("doc_id").distinct(), "doc_id", "left_semi"))
 
