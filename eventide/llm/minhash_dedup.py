@@ -105,10 +105,10 @@ def postings(classes: DataFrame, matches: int) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("ranked"))
               .where(F.size("ranked") >= matches))
     rarest = F.slice("ranked", 1, F.size("ranked") - matches + 1)
-    return (ranked.select("doc_id", F.explode(rarest).alias("rare"))
+    return (ranked.select("doc_id", rarest["value"].alias("values"))
+            .select("doc_id", "values", F.explode("values").alias("value"))
             .join(classes.drop("signature"), "doc_id")
-            .select(F.col("rare.value").alias("value"), "doc_id", "n_shingles",
-                    *[f"p{i}" for i in range(PACKED)]))
+            .select("value", "doc_id", "n_shingles", "values", *[f"p{i}" for i in range(PACKED)]))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -167,8 +167,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5) -> DataF
     split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = stored(placed.join(split.where("low < high").select("value"), "value"))
     rest = (apart.alias("l").join(apart.alias("m"), "value")
-            .where((F.col("l.component") < F.col("m.component")) & alike("l", "m", percent))
-            .select(F.col("l.doc_id").alias("a"), F.col("m.doc_id").alias("b")).distinct()
+            .where((F.col("l.component") < F.col("m.component")) & alike("l", "m", percent)
+                   # A pair that shares several values counts under the smallest.
+                   & (F.array_min(F.array_intersect("l.values", "m.values")) == F.col("value")))
+            .select(F.col("l.doc_id").alias("a"), F.col("m.doc_id").alias("b"))
             .join(pairs.select(F.col("a"), F.col("b")), ["a", "b"], "left_anti"))
     more = stored(confirmed(rest, texts, words, percent))
     groups = connected_components(links.unionByName(more))
