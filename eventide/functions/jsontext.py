@@ -10,11 +10,22 @@ def is_json_object(col: Column | str) -> Column:
     """True when the whole text, white space aside, is exactly one JSON object.
 
     ``json_object_keys`` alone accepts text after a valid object, so the value
-    is also wrapped as ``[value,0]``: that parses to a two-element array only
-    when the value is a single complete JSON value. Null gives false.
+    is also put into an array before an end mark: only a single complete value
+    leaves the mark in second place. The parser takes single quotes too; a text
+    that has any is parsed again strictly. Null gives false.
     """
     col = F.col(col) if isinstance(col, str) else col
-    wrapped = F.concat(F.lit("["), col, F.lit(",0]"))
+    wrapped = F.concat(F.lit("["), col, F.lit(',"end of value"]'))
+    strict = ~F.contains(col, F.lit("'")) | F.try_parse_json(col).isNotNull()
     return F.coalesce(
-        F.json_object_keys(col).isNotNull() & (F.json_array_length(wrapped) == 2),
-        F.lit(False))
+        F.json_object_keys(col).isNotNull()
+        & (F.get_json_object(wrapped, "$[1]") == "end of value") & strict, F.lit(False))
+
+
+def string_field(value: Column, field: str) -> Column:
+    """A top-level field of a JSON object; null unless the value is one JSON object
+    and the field a JSON string."""
+    parsed = F.try_parse_json(value)
+    return F.when(is_json_object(value)
+                  & (F.schema_of_variant(F.variant_get(parsed, f"$.{field}", "variant")) == "STRING"),
+                  F.try_variant_get(parsed, f"$.{field}", "string"))

@@ -75,3 +75,9 @@ def local_day_start(day: Column | str, offset_seconds: int = LOCAL_OFFSET_SECOND
 def epoch_ms_to_ts(ms: Column | str) -> Column:
     """Epoch milliseconds to an instant."""
     return F.timestamp_millis(_col(ms))
+
+
+def epoch_millis(millis: Column) -> Column:
+    """The instant of epoch milliseconds; null outside the years 1 to 9999."""
+    known = millis.between(-62_135_596_800_000, 253_402_300_799_999)
+    return F.when(known, F.timestamp_millis(millis))

@@ -24,7 +24,7 @@ def flatten_three_levels(nodes: DataFrame) -> DataFrame:
             .select("area_id", "area", "city_id", "city", "province_id", "province"))
 
 
-def ancestry(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestry(nodes: DataFrame) -> DataFrame:
     """Follow parent links from every node to the top, at any depth.
 
     Stops when the parent does not exist or is already on the path (a
@@ -36,7 +36,6 @@ def ancestry(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     parents = nodes.select(F.col("id").alias("_next"), F.col("pid").alias("_next_pid"))
     paths = nodes.select(F.col("id").alias("area_id"), F.array("id").alias("path"),
                          F.col("pid").alias("_cur"), F.lit(False).alias("_done"))
-    rounds = 0
     while True:
         active = paths.where(~F.col("_done"))
         stepped = (active.join(parents, active["_cur"] == parents["_next"], "left")
@@ -48,8 +47,7 @@ def ancestry(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
             F.when(grows, F.col("_next_pid")).otherwise(F.col("_cur")).alias("_cur"),
             (~grows).alias("_done"))
         paths = materialize(paths.where(F.col("_done")).unionByName(advanced))
-        rounds += 1
-        if paths.where(~F.col("_done")).isEmpty() or (max_rounds and rounds >= max_rounds):
+        if paths.where(~F.col("_done")).isEmpty():
             break
     return paths.select("area_id", F.element_at("path", -1).alias("root_id"),
                         (F.size("path") - 1).cast("int").alias("depth"),

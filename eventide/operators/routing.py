@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.jsontext import is_json_object
+from eventide.functions.jsontext import is_json_object, string_field
 from eventide.functions.text import has_non_space, integer_or_null, split_fields
 from eventide.operators.rows import keep_rows
 
@@ -24,8 +24,7 @@ def unwrap_envelope(df: DataFrame, col: str = "value", field: str = "message"
                     ) -> tuple[DataFrame, DataFrame]:
     """``(clean, dirty)`` for shipper envelopes: clean rows get ``field`` (the inner JSON
     object text) as column ``field``; a failure at either level is dirty."""
-    inner = F.get_json_object(F.col(col), f"$.{field}")
-    flagged = df.withColumn(field, F.when(is_json_object(F.col(col)), inner))
+    flagged = df.withColumn(field, string_field(F.col(col), field))
     flagged = flagged.withColumn("_ok", is_json_object(F.col(field)))
     clean = keep_rows(flagged, F.col("_ok")).drop("_ok")
     dirty = keep_rows(flagged, ~F.col("_ok")).drop("_ok", field)

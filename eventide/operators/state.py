@@ -11,18 +11,15 @@ from eventide.operators.sequence import time_bucket
 from eventide.session import checkpoint_dir
 
 
-def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
-    """Cut the lineage of an iteration's result.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an iteration's result by a checkpoint in the shared folder.
 
-    With ``reliable`` and a shared checkpoint folder configured, the rows are
-    written there (``checkpoint``), so a lost executor only costs a re-read;
-    otherwise they are cached and counted, which keeps later plans small.
+    A lost executor then only costs a re-read. Without a checkpoint folder the
+    job cannot run.
     """
-    if reliable and checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    df = df.cache()
-    df.count()
-    return df
+    if not checkpoint_dir(df.sparkSession):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return df.checkpoint(eager=True)
 
 
 def first_seen_ttl(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str],

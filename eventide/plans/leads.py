@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import localtime as lt
-from eventide.functions.jsontext import is_json_object
+from eventide.functions.jsontext import is_json_object, string_field
 from eventide.functions.text import has_non_space
 from eventide.operators.rows import keep_rows
 from eventide.operators.state import first_per_group, first_seen_ttl
-from eventide.plans.views import ENVELOPE_TOPIC, envelope_message
+from eventide.plans.views import ENVELOPE_TOPIC
 from eventide.sources.topics import ARRIVAL_ORDER, read_table
 
 VIEW_TOPIC = "house-view"
@@ -73,7 +73,7 @@ def route_daily_first_visits(view_log: DataFrame, doc_prefix: str = f"{ENVELOPE_
     from the source position, so re-indexing a replay overwrites.
     """
     records = _records(view_log, ENVELOPE_TOPIC)
-    message = envelope_message(F.col("value"))
+    message = string_field(F.col("value"), "message")
     clean_message = F.when(is_json_object(message), message)
     parsed = (records.withColumn("message", clean_message)
               .withColumn("phone", F.get_json_object("message", "$.phone"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import localtime as lt
 from eventide.functions.text import COMMA, integer_or_null, split_fields
 from eventide.operators.patterns import consecutive_matches
 from eventide.operators.rows import keep_rows
@@ -34,7 +35,7 @@ def parse_logins(login_log: DataFrame) -> DataFrame:
           .withColumn("user_id", integer_or_null(F.get(F.col("_f"), 0)))
           .withColumn("ip", F.get(F.col("_f"), 1))
           .withColumn("state", F.get(F.col("_f"), 2))
-          .withColumn("ts", F.timestamp_millis(integer_or_null(F.get(F.col("_f"), 3)))))
+          .withColumn("ts", lt.epoch_millis(integer_or_null(F.get(F.col("_f"), 3)))))
     problem = (F.when(F.coalesce(F.size("_f"), F.lit(0)) < 4, F.lit("too_few_fields"))
                .when(F.col("user_id").isNull(), F.lit("bad_user"))
                .when(F.col("ts").isNull(), F.lit("bad_time")))

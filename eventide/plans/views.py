@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import localtime as lt
-from eventide.functions.jsontext import is_json_object
+from eventide.functions.jsontext import is_json_object, string_field
 from eventide.functions.text import integer_or_null, jvm_trim
 from eventide.operators.rows import keep_rows
 from eventide.operators.sequence import time_bucket
@@ -26,19 +26,9 @@ VIEW_FIELDS = ("phone", "workerId", "actionType", "areaCode", "cityName", "comNa
 VIEW_SCHEMA = ", ".join(f"`{name}` STRING" for name in VIEW_FIELDS)
 
 
-def envelope_message(value: Column) -> Column:
-    """The ``message`` string of a JSON envelope; null unless the value is one
-    JSON object whose ``message`` is a JSON string."""
-    parsed = F.try_parse_json(value)
-    message = F.variant_get(parsed, "$.message", "variant")
-    return F.when(is_json_object(value)
-                  & (F.schema_of_variant(message) == "STRING"),
-                  F.try_variant_get(parsed, "$.message", "string"))
-
-
 def view_json(topic: Column, value: Column) -> Column:
     """The view JSON text of a record: the value, or its envelope's message."""
-    return F.when(topic == ENVELOPE_TOPIC, envelope_message(value)).otherwise(value)
+    return F.when(topic == ENVELOPE_TOPIC, string_field(value, "message")).otherwise(value)
 
 
 def parse_views(view_log: DataFrame) -> DataFrame:
@@ -78,8 +68,9 @@ def daily_window_sum_early(spark: SparkSession, tables_dir: str, tick_seconds: i
     """Each open day's running views and price total per city code, every 5 s of arrival time."""
     views = city_views(read_table(spark, tables_dir, "view_log")).withColumn(
         "day", lt.local_date("src_ts"))
-    return early_results(views, ["city_name", "day"], "src_ts", tick_seconds,
-                         {"views": F.lit(1).cast("bigint"), "total_price": F.col("price_value")})
+    early = early_results(views, ["city_name", "day"], "src_ts", tick_seconds,
+                          {"views": F.lit(1).cast("bigint"), "total_price": F.col("price_value")})
+    return early.withColumn("total_price", F.col("total_price").cast("decimal(28,2)"))
 
 
 def sliding_window_sum(spark: SparkSession, tables_dir: str, size: str = "1 hour",

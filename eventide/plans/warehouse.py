@@ -79,7 +79,7 @@ def order_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = order_changes(read_table(spark, tables_dir, "binlog"))
     return changes.select(
         F.col("src_offset").alias("change_offset"), F.col("pos").alias("change_pos"), "op",
-        F.timestamp_millis(integer_or_null(jvm_trim("es"))).alias("es"),
+        lt.epoch_millis(integer_or_null(jvm_trim("es"))).alias("es"),
         "order_id",
         integer_or_null(jvm_trim("status"), "int").alias("status"),
         jvm_trim("total_money").try_cast("decimal(18,2)").alias("total_money"),

@@ -59,20 +59,25 @@ class KeyedTable:
         return row[0] if row else None
 
     # -- reading -----------------------------------------------------------
-    def read_all(self) -> DataFrame | None:
-        """Every key's newest row, tombstones included; None while empty."""
+    def read_all(self, before: int | None = None) -> DataFrame | None:
+        """Every key's newest row, tombstones included; None while empty.
+
+        With ``before``, the table as it was ahead of that version.
+        """
         commits = self.commits()
         if commits is None:
             return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
         latest = commits.groupBy("bucket").agg(F.max("version").alias("version")).collect()
         if not latest:
             return None
         paths = [f"{self._data_path(r['version'])}/{BUCKET}={r['bucket']}" for r in latest]
         return self.spark.read.parquet(*paths).drop(BUCKET)
 
-    def read(self) -> DataFrame | None:
+    def read(self, before: int | None = None) -> DataFrame | None:
         """Current rows (tombstones removed), without the bookkeeping columns."""
-        rows = self.read_all()
+        rows = self.read_all(before)
         if rows is None:
             return None
         return rows.where(~F.col(DELETED)).drop(DELETED)

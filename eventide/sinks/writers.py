@@ -23,7 +23,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", style: str = "csv"
         lines = df.select(F.concat(F.lit("("), F.concat_ws(sep, *fields), F.lit(")")).alias("value"))
         lines.write.mode(mode).text(path)
     else:
-        df.write.mode(mode).option("sep", sep).option("header", "false").csv(path)
+        (df.write.mode(mode).option("sep", sep).option("header", "false")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(path))
 
 
 def topic_records(df: DataFrame, value_col: str = "value", key_col: str | None = None

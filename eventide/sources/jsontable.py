@@ -24,7 +24,7 @@ def read_json_table(messages: DataFrame, schema: StructType, col: str = "value",
                     view_name: str | None = None) -> DataFrame:
     """Rows of JSON object messages as a typed table; other messages drop.
 
-    Top-level fields are read as text and then cast with ``try_cast``, so a
+    Fields are read as text and then cast with ``try_cast``, so a
     missing field is null and a value that does not fit its type is null
     instead of failing the job. With ``view_name`` the table is also
     registered as a temporary view for SQL.
@@ -33,8 +33,6 @@ def read_json_table(messages: DataFrame, schema: StructType, col: str = "value",
     objects = keep_rows(messages, is_json_object(F.col(col)))
     parsed = objects.select(F.from_json(F.col(col), text_ddl).alias("_m"))
     typed = parsed.select(*[F.col(f"_m.`{f.name}`").try_cast(f.dataType).alias(f.name)
-                            if not isinstance(f.dataType, StructType)
-                            else F.col(f"_m.`{f.name}`").alias(f.name)
                             for f in schema.fields])
     if view_name:
         typed.createOrReplaceTempView(view_name)

@@ -15,6 +15,10 @@ POSITION_KEY = ("src_partition", "src_offset")  # the key within one topic
 ARRIVAL_ORDER = ("src_ts", "src_partition", "src_offset")
 
 
+# Tables of fewer splits than this are small whatever the cluster.
+SMALL_SPLITS = 8
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -23,17 +27,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
                ) -> DataFrame:
     """Load one parquet table of a tables folder.
 
-    With ``spread``, a table whose scan yields fewer splits than the cluster
-    has cores (a few large row groups) is redistributed round-robin so the
-    row-by-row parsing that follows uses every core. A large table already
-    scans as many splits and is left as it is, so this never adds a shuffle
-    at scale.
+    With ``spread``, a small table stored as a few large row groups is dealt to
+    `SMALL_SPLITS` partitions, so that the row-by-row parsing that follows does not
+    run in one task. Anything larger is read as its files are laid out.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    if spread and df.rdd.getNumPartitions() < SMALL_SPLITS:
+        df = df.repartition(SMALL_SPLITS)
     return df
 
 

@@ -111,15 +111,15 @@ def start_city_totals(records: DataFrame, dimension: DataFrame, work_dir: str,
             "order_id", F.struct(*CHANGE_ORDER).alias("seq"), "op",
             *[c for c in ORDER_COLUMNS if c != "order_id"])
         changes = changes.withColumn("_deleted", F.col("op") == "DELETE").drop("op").cache()
-        before = orders.read()
+        # A batch that is replayed after its orders were stored still owes its totals, so the
+        # rows before it are read as of the version before.
+        before = orders.read(before=batch_id)
         touched_areas = area_of(changes)
         if before is not None:
             touched_areas = touched_areas.unionByName(
                 area_of(before.join(changes.select("order_id").distinct(), "order_id")))
         cities = touched_areas.join(dim, "area_id").select("city", "province").distinct()
-        if not orders.apply(changes, batch_id):
-            changes.unpersist()
-            return
+        orders.apply(changes, batch_id)
         current = orders.read()
         fresh = city_totals(current, dim.join(cities, ["city", "province"], "left_semi"))
         upserts = fresh.select("city", "province", "order_money", "order_count",

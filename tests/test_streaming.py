@@ -7,6 +7,8 @@ import shutil
 import tempfile
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,34 @@ def test_city_totals_stream_equals_batch_across_restart(spark, data_root):
     assert spark_rows(got.select(*expected.columns))[1] == spark_rows(expected)[1]
 
 
+def test_city_totals_survive_a_stop_between_orders_and_totals(spark, data_root, monkeypatch):
+    tables = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="city-stop-")
+    dimension = warehouse.area_dimension_of(
+        spark.read.parquet(os.path.join(tables, "area_cells.parquet")),
+        spark.read.parquet(os.path.join(tables, "binlog.parquet"))).cache()
+
+    def run():
+        return jobs.start_city_totals(read_dump_stream(spark, tables, "binlog"), dimension, work,
+                                      os.path.join(work, "checkpoint"), available_now=True)
+
+    apply = KeyedTable.apply
+
+    def stop_at_totals(table, *args, **named):
+        if table.root.endswith("city_totals"):
+            raise RuntimeError("stopped")
+        return apply(table, *args, **named)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedTable, "apply", stop_at_totals)
+        with pytest.raises(StreamingQueryException):
+            run().awaitTermination()
+    run().awaitTermination()
+    got = KeyedTable(spark, os.path.join(work, "city_totals"), ["city", "province"], "_version").read()
+    expected = warehouse.city_order_totals(spark, tables)
+    assert spark_rows(got.select(*expected.columns))[1] == spark_rows(expected)[1]
+
+
 def test_daily_report_stream_equals_batch(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     work = tempfile.mkdtemp(prefix="report-stream-")
