@@ -126,6 +126,7 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
 def document_cross_entropy(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's cross-entropy difference; the target is all documents labelled good and not toxic."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    good = read_table(spark, tables, "labels").where("quality = 1 AND toxic = 0")
+    # Labels grow with the corpus, so they are joined by sorting at every size.
+    good = read_table(spark, tables, "labels").where("quality = 1 AND toxic = 0").hint("merge")
     scored = score_cross_entropy(docs, docs.join(good, "doc_id", "left_semi"))
     return scored.select("doc_id", "cross_entropy.difference", "cross_entropy.n_words")
