@@ -5,9 +5,9 @@ id. Each class posts its signature under every coordinate-value pair. Values
 held once cannot match and are skipped; a class that shares too few of its
 values with anyone is dropped. Of the rest only the rarest values of a class are
 joined: two classes that agree in enough coordinates must meet in one of them, and
-equal values are counted there before a pair counts as a candidate. Every bucket is first compared with its smallest member only, which
-joins large groups of copies at linear cost, then classes still apart are
-compared with each other. All links are confirmed on the whole shingle sets.
+equal values are counted there before a pair counts as a candidate. Every bucket is
+first compared with its smallest member only, which joins large groups of copies at
+linear cost, then classes still apart are compared with each other. All links are confirmed on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -94,21 +94,19 @@ def alike(a: str, b: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (unequal <= COUNTED - least_matches(percent, COUNTED))
 
 
-def postings(classes: DataFrame, matches: int) -> DataFrame:
-    """``(value, a class's columns)`` for the rarest values of every class that can have a partner.
+def entries(classes: DataFrame, matches: int) -> DataFrame:
+    """Every class that can have a partner, with the rarest ``values`` of its signature.
 
-    A partner shares at least ``matches`` values.
+    A partner shares at least ``matches`` values, so it is found under one of these.
     """
     values = classes.select("doc_id", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
-    ranked = (values.join(shared, "value").groupBy("doc_id")
+    ranked = (values.join(shared.hint("merge"), "value").groupBy("doc_id")
               .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("ranked"))
               .where(F.size("ranked") >= matches))
     rarest = F.slice("ranked", 1, F.size("ranked") - matches + 1)
-    return (ranked.select("doc_id", rarest["value"].alias("values"))
-            .select("doc_id", "values", F.explode("values").alias("value"))
-            .join(classes.drop("signature"), "doc_id")
-            .select("value", "doc_id", "n_shingles", "values", *[f"p{i}" for i in range(PACKED)]))
+    return ranked.select("doc_id", rarest["value"].alias("values")).join(
+        classes.drop("signature").hint("merge"), "doc_id")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -132,7 +130,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
     first, second = (texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
                      for name in ("a", "b"))
-    return (pairs.join(second, "b").join(first, "a")
+    return (pairs.hint("merge").join(second, "b").join(first, "a")
             .where(similar("text_a", "text_b")).select("a", "b"))
 
 
@@ -148,30 +146,36 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5) -> DataF
     sketches = stored(sketch(docs, words))
     columns = ["n_shingles", "signature", *[f"p{i}" for i in range(PACKED)]]
     comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    members = comparable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    members = comparable.groupBy("set_key").agg(F.min("doc_id").alias("first_id")).hint("merge")
     classes = comparable.join(members, "set_key").where("doc_id = first_id").select(
         "doc_id", *columns).dropDuplicates(["doc_id"])
-    posted = stored(postings(classes, least_matches(percent, POSTED)))
+    listed = stored(entries(classes, least_matches(percent, POSTED)))
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(
-        posted.select("doc_id").distinct(), "doc_id", "left_semi"))
-
-    leaders = posted.groupBy("value").agg(F.min_by(F.struct(*posted.columns[1:]), "doc_id").alias("l"))
-    pairs = (posted.alias("m").join(leaders.select("value", "l.*").alias("l"), "value")
-             .where((F.col("m.doc_id") > F.col("l.doc_id")) & alike("l", "m", percent))
-             .select(F.col("l.doc_id").alias("a"), F.col("m.doc_id").alias("b")).distinct())
+        listed.select("doc_id"), "doc_id", "left_semi"))
+
+    # Only ids travel with the values; the signatures join once for each pair found.
+    posted = listed.select("doc_id", F.explode("values").alias("value"))
+    leaders = posted.groupBy("value").agg(F.min("doc_id").alias("a"))
+    met = (posted.withColumnRenamed("doc_id", "b").join(leaders.hint("merge"), "value")
+           .where("b > a").select("a", "b").distinct())
+    signed = F.struct("n_shingles", *[f"p{i}" for i in range(PACKED)])
+    pairs = stored(met.hint("merge").join(listed.select(F.col("doc_id").alias("b"), signed.alias("m")), "b")
+                   .join(listed.select(F.col("doc_id").alias("a"), signed.alias("l")), "a")
+                   .where(alike("l", "m", percent)).select("a", "b"))
     links = stored(confirmed(pairs, texts, words, percent))
     groups = connected_components(links)
 
     placed = posted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = stored(placed.join(split.where("low < high").select("value"), "value"))
+    apart = stored(placed.join(split.where("low < high").select("value"), "value")
+                   .join(listed, "doc_id"))
     rest = (apart.alias("l").join(apart.alias("m"), "value")
             .where((F.col("l.component") < F.col("m.component")) & alike("l", "m", percent)
                    # A pair that shares several values counts under the smallest.
                    & (F.array_min(F.array_intersect("l.values", "m.values")) == F.col("value")))
             .select(F.col("l.doc_id").alias("a"), F.col("m.doc_id").alias("b"))
-            .join(pairs.select(F.col("a"), F.col("b")), ["a", "b"], "left_anti"))
+            .join(pairs, ["a", "b"], "left_anti"))
     more = stored(confirmed(rest, texts, words, percent))
     groups = connected_components(links.unionByName(more))
 
