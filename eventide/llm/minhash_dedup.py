@@ -130,7 +130,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
     first, second = (texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
                      for name in ("a", "b"))
-    return (pairs.hint("merge").join(second, "b").join(first, "a")
+    return (pairs.hint("merge").join(second, "b").join(first.hint("merge"), "a")
             .where(similar("text_a", "text_b")).select("a", "b"))
 
 
@@ -160,7 +160,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5) -> DataF
            .where("b > a").select("a", "b").distinct())
     signed = F.struct("n_shingles", *[f"p{i}" for i in range(PACKED)])
     pairs = stored(met.hint("merge").join(listed.select(F.col("doc_id").alias("b"), signed.alias("m")), "b")
-                   .join(listed.select(F.col("doc_id").alias("a"), signed.alias("l")), "a")
+                   .join(listed.select(F.col("doc_id").alias("a"), signed.alias("l")).hint("merge"), "a")
                    .where(alike("l", "m", percent)).select("a", "b"))
     links = stored(confirmed(pairs, texts, words, percent))
     groups = connected_components(links)
