@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import clickstream, counters, leads, logins, views, warehouse, words
+from eventide.plans import (clickstream, counters, leads, logins, quarantine, scorecard, views,
+                            warehouse, words)
 from eventide.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,6 +24,7 @@ JOBS: dict[str, Job] = {
     "access_calendar_enrichment": clickstream.access_calendar_enrichment,
     "visitor_key_store": clickstream.visitor_key_store,
     "channel_daily_visitors": clickstream.channel_daily_visitors,
+    "web_sessions": clickstream.web_sessions,
     # logins
     "login_fail_warnings": logins.login_fail_warnings,
     "login_double_fail": logins.login_double_fail,
@@ -47,6 +49,7 @@ JOBS: dict[str, Job] = {
     # change-data warehouse
     "order_store_from_binlog": warehouse.order_store_from_binlog,
     "order_change_rows": warehouse.order_change_rows,
+    "order_history_daily": warehouse.order_history_daily,
     "area_store_from_binlog": warehouse.area_store_from_binlog,
     "area_dimension": warehouse.area_dimension,
     "area_ancestry": warehouse.area_ancestry,
@@ -62,4 +65,6 @@ JOBS: dict[str, Job] = {
     "word_count": words.word_count,
     "word_running_count": words.word_running_count,
     "line_token_totals": words.line_token_totals,
+    "topic_quarantine": quarantine.topic_quarantine,
+    "worker_daily_scorecard": scorecard.worker_daily_scorecard,
 }

@@ -306,14 +306,14 @@ class VisitorKeyRules:
     id_length: int = 36
 
 
-def derive_visitor_keys(access_log: DataFrame, rules: VisitorKeyRules = VisitorKeyRules()
-                        ) -> DataFrame:
+def derive_visitor_keys(access_log: DataFrame, rules: VisitorKeyRules = VisitorKeyRules(),
+                        **web_fields: int) -> DataFrame:
     """Channel, visitor id and visitor key of every access record that yields one.
 
     Web hits (exactly 20 U+0001 fields) key on the user id of field 2; app hits
     (split on ``||``) key on the app id, terminal and device id. Test, crawler,
     back-office and staff traffic give no key and drop. ``time_field`` is field
-    0 of whichever layout applied.
+    0 of whichever layout applied. ``web_fields`` names further fields of a web hit to keep.
     """
     web = split_fields("value", SOH)
     app = split_fields("value", DOUBLE_PIPE)
@@ -355,7 +355,9 @@ def derive_visitor_keys(access_log: DataFrame, rules: VisitorKeyRules = VisitorK
     time_field = F.when(is_web, F.get(F.col("_w"), 0)).otherwise(F.get(F.col("_a"), 0))
     keyed = keep_rows(df.select("topic", "src_partition", "src_offset", "src_ts",
                                 channel.alias("channel"), visitor_id.alias("visitor_id"),
-                                key.alias("visitor_key"), time_field.alias("time_field")),
+                                key.alias("visitor_key"), time_field.alias("time_field"),
+                                *[F.get(F.col("_w"), at).alias(name)
+                                  for name, at in web_fields.items()]),
                       F.col("visitor_key").isNotNull())
     return once_per_record(keyed)
 
@@ -378,3 +380,17 @@ def channel_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("day", "channel")
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.count_distinct("visitor_key").alias("visitors")))
+
+
+def web_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits to the web pages: hits of one user and session id, with entry and exit page."""
+    keys = derive_visitor_keys(read_table(spark, tables_dir, "access_log"),
+                               url=10, session_id=19)
+    hits = keep_rows(keys.withColumn("ts", lt.parse_local(F.col("time_field"))),
+                     F.col("channel").isin("pc", "wap") & F.col("ts").isNotNull())
+    place = F.struct("ts", "src_partition", "src_offset")
+    return (hits.groupBy(F.col("visitor_id").alias("user_id"), "session_id")
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+                 F.count(F.lit(1)).alias("hits"), F.count_distinct("url").alias("pages"),
+                 F.min_by("url", place).alias("entry_url"),
+                 F.max_by("url", place).alias("exit_url")))

@@ -18,7 +18,7 @@ from eventide.operators.rows import keep_rows
 from eventide.operators.sequence import keyed_positions
 from eventide.operators.state import floored_counter
 from eventide.plans.warehouse import ALL_COUNTER, TAG_COUNTERS, envelopes, memo_deltas
-from eventide.sources.topics import read_table
+from eventide.sources.topics import once_per_record, read_table
 
 DELTA_ORDER = ("src_partition", "src_offset", "delta_pos")
 
@@ -76,7 +76,8 @@ def memo_messages(binlog: DataFrame) -> DataFrame:
     first = F.try_element_at(F.col("env.data"), F.lit(1))
     key = F.concat_ws("-", F.coalesce(F.try_element_at(first, F.lit("id_path")), F.lit("")),
                       F.coalesce(F.try_element_at(first, F.lit("worker_id")), F.lit("")))
-    return kept.select("src_partition", "src_offset", "src_ts", key.alias("worker_key"))
+    return once_per_record(kept.select("topic", "src_partition", "src_offset", "src_ts",
+                                       key.alias("worker_key"))).drop("topic")
 
 
 def roster_counters(messages: DataFrame, roster: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ USES = {
     "report_period_pv_uv": ["report_beacons"],
     "visitor_key_store": ["visitor_keys"],
     "channel_daily_visitors": ["visitor_keys"],
+    "web_sessions": ["visitor_keys"],
     "on_time_logins": ["good_logins"],
     "login_fail_warnings": ["on_time_logins"],
     "login_double_fail": ["on_time_logins"],
@@ -41,6 +42,8 @@ USES = {
     "order_changes": ["envelopes"],
     "order_store_from_binlog": ["order_changes"],
     "order_change_rows": ["order_changes"],
+    "order_history_daily": ["envelopes", "order_changes"],
+    "worker_daily_scorecard": ["envelopes", "lead_first_visit_routing"],
     "area_store": ["envelopes"],
     "area_store_from_binlog": ["area_store"],
     "area_nodes": ["area_store"],

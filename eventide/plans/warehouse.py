@@ -43,22 +43,29 @@ AREA_FIELDS = (
 
 
 def envelopes(binlog: DataFrame) -> DataFrame:
-    """Each delivered change-log record once, parsed."""
-    records = once_per_record(binlog.select("topic", "src_partition", "src_offset", "src_ts",
-                                            "value"))
-    return cdc.parse_envelopes(records)
+    """The change log parsed, as delivered.
+
+    Readers drop the copies of a record once they have picked their table and fields,
+    so that no raw value is shuffled.
+    """
+    return cdc.parse_envelopes(binlog.select("topic", "src_partition", "src_offset", "src_ts",
+                                             "value"))
 
 
 # ---------------------------------------------------------------------------
 # Orders
 # ---------------------------------------------------------------------------
 
-def order_changes(binlog: DataFrame) -> DataFrame:
-    """Every change of ``shop.trade_orders`` (case ignored) that names an order."""
+def order_changes(binlog: DataFrame, *carry: str) -> DataFrame:
+    """Every change of ``shop.trade_orders`` (case ignored) that names an order.
+
+    ``carry`` names record columns to keep besides the position.
+    """
     rows = cdc.change_rows(envelopes(binlog), "shop", "trade_orders")
     fields = [cdc.field("row", src).alias(dst) for src, dst in ORDER_FIELDS]
-    return (rows.select("src_partition", "src_offset", "pos", "op", "es", *fields)
-            .where(F.col("order_id").isNotNull()))
+    named = rows.select("topic", "src_partition", "src_offset", *carry, "pos", "op", "es",
+                        *fields).where(F.col("order_id").isNotNull())
+    return once_per_record(named).drop("topic")
 
 
 def order_store(binlog: DataFrame) -> DataFrame:
@@ -87,6 +94,27 @@ def order_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         lt.parse_local(F.col("modified_time")).alias("modified_time"))
 
 
+def order_history(changes: DataFrame) -> DataFrame:
+    """Each state an order had at the end of a day, with the days it held.
+
+    Of an order's changes in one local day of arrival only the last counts. It holds to
+    the day before the order's next change; a delete ends the state before it.
+    """
+    columns = [dst for _, dst in ORDER_FIELDS if dst != "order_id"]
+    last = F.max_by(F.struct("op", *columns), F.struct(*CHANGE_ORDER))
+    daily = (changes.withColumn("start_day", lt.local_date("src_ts"))
+             .groupBy("order_id", "start_day").agg(last.alias("state")))
+    following = F.lead("start_day").over(Window.partitionBy("order_id").orderBy("start_day"))
+    return (daily.withColumn("end_day", F.date_sub(following, 1))
+            .where(F.col("state.op") != "DELETE")
+            .select("order_id", "start_day", "end_day", *[f"state.{c}" for c in columns]))
+
+
+def order_history_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past states of every order, to read the order store as of any day."""
+    return order_history(order_changes(read_table(spark, tables_dir, "binlog"), "src_ts"))
+
+
 # ---------------------------------------------------------------------------
 # Areas
 # ---------------------------------------------------------------------------
@@ -101,10 +129,11 @@ def area_base(area_cells: DataFrame) -> DataFrame:
 
 def area_changes(binlog: DataFrame) -> DataFrame:
     rows = cdc.change_rows(envelopes(binlog), "shop", "area")
-    return (rows.select("src_partition", "src_offset", "pos", "op",
+    named = rows.select("topic", "src_partition", "src_offset", "pos", "op",
                         cdc.field("row", "id").alias("area_key"),
-                        *[cdc.field("row", src).alias(dst) for src, dst in AREA_FIELDS])
-            .where(F.col("area_key").isNotNull()))
+                        *[cdc.field("row", src).alias(dst) for src, dst in AREA_FIELDS]
+                        ).where(F.col("area_key").isNotNull())
+    return once_per_record(named).drop("topic")
 
 
 def area_store(area_cells: DataFrame, binlog: DataFrame) -> DataFrame:
@@ -250,8 +279,9 @@ def score_changes(binlog: DataFrame) -> DataFrame:
     db, tb = F.lower(F.col("env.database")), F.lower(F.col("env.table"))
     kept = keep_rows(env, F.col("is_envelope") & (db == "qa") & (tb == "listing_score"))
     first = F.try_element_at(F.col("env.data"), F.lit(1))
-    out = kept.select("src_partition", "src_offset",
-                      *[cdc.field(first, src).alias(dst) for src, dst in SCORE_FIELDS])
+    out = once_per_record(kept.select(
+        "topic", "src_partition", "src_offset",
+        *[cdc.field(first, src).alias(dst) for src, dst in SCORE_FIELDS])).drop("topic")
     return out.withColumn("create_day",
                           F.try_to_date(F.substring("create_date", 1, 10), "yyyy-MM-dd"))
 
@@ -309,12 +339,13 @@ def memo_deltas(binlog: DataFrame) -> DataFrame:
               .when(is_open & (op == "UPDATE") & old_has_start, plus())
               .when(~is_open & end.contains("20"), minus_new)
               .otherwise(empty))
-    return kept.select("src_partition", "src_offset", "src_ts",
+    rows = kept.select("topic", "src_partition", "src_offset", "src_ts",
                        F.concat_ws("-", text(data0, "id_path"), text(data0, "worker_id"))
                        .alias("worker_key"),
                        F.posexplode(deltas).alias("delta_pos", "d")).select(
-        "src_partition", "src_offset", "src_ts", F.col("delta_pos").cast("int"), "worker_key",
-        F.col("d.tag").alias("tag"), F.col("d.delta").cast("int").alias("delta"))
+        "topic", "src_partition", "src_offset", "src_ts", F.col("delta_pos").cast("int"),
+        "worker_key", F.col("d.tag").alias("tag"), F.col("d.delta").cast("int").alias("delta"))
+    return once_per_record(rows).drop("topic")
 
 
 def memo_tag_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
