@@ -203,7 +203,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40)
             rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    return (docs.drop("cleaned").join(dropped, "doc_id", "left")
+    # No bound on the dropped lines is known, so they are never broadcast.
+    return (docs.drop("cleaned").join(dropped.hint("merge"), "doc_id", "left")
             .withColumn("cleaned", clean("text", "_dropped"))
             .select(*[docs[c] for c in docs.columns if c != "cleaned"], "cleaned"))
 
