@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5) -> DataF
     classes = comparable.join(members, "set_key").where("doc_id = first_id").select(
         "doc_id", *columns).dropDuplicates(["doc_id"])
     listed = stored(entries(classes, least_matches(percent, POSTED)))
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").hint("merge").join(
         listed.select("doc_id"), "doc_id", "left_semi"))
 
     # Only ids travel with the values; the signatures join once for each pair found.
