@@ -146,7 +146,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5) -> DataF
     sketches = stored(sketch(docs, words))
     columns = ["n_shingles", "signature", *[f"p{i}" for i in range(PACKED)]]
     comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    members = comparable.groupBy("set_key").agg(F.min("doc_id").alias("first_id")).hint("merge")
+    # Stored, so that adaptive execution can split the joins with a large group of copies.
+    members = stored(comparable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))).hint("merge")
     classes = comparable.join(members, "set_key").where("doc_id = first_id").select(
         "doc_id", *columns).dropDuplicates(["doc_id"])
     listed = stored(entries(classes, least_matches(percent, POSTED)))
