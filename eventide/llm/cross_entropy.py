@@ -1,86 +1,123 @@
 """Scoring documents by how much better a target model predicts them than a background model.
 
-Both are word-bigram models with the same smoothing over one shared vocabulary:
-words and word pairs hashed into fixed numbers of bins, so a model's size does
-not depend on the corpus and unseen words need no rule of their own. Counts come
-from all texts. A document's score is the mean over its words of the target
-model's loss less the background model's; negative means target-like.
+Both are word-bigram models with the same smoothing over one shared vocabulary,
+the words of all texts. Every word and word pair has a count of its own, known by
+its 64-bit hash. Counts come from all texts. A document's score is the mean over
+its words of the target model's loss less the background model's; negative means
+target-like.
+
+Texts are dealt to chunks. A chunk sends each of its n-grams once, to the part of
+the hash range that it falls in; the part adds up all chunks' counts and answers
+each chunk with the totals of what it sent. So no task needs a whole model, and a
+very common n-gram weighs no more than a rare one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.shared import read_table
+from eventide.llm.shared import read_table, stored
 from eventide.llm.textblocks import MULTIPLIER, mix, text_blocks, word_hashes
 
-WORD_BINS = 1 << 17
-PAIR_BINS = 1 << 19
+CHUNK_BYTES = 1 << 23
+NGRAMS = "target boolean, chunk int, part int, keys binary, counts binary"
+TOTALS = ("chunk int, part int, background binary, target binary, "
+          "vocabulary long, background_words long, target_words long")
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers as bytes of equal weight side by side, so that leading zeros compress to nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(raw: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def ngram_bins(data: np.ndarray, offsets: np.ndarray
-               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word of a block its bin and the bin of its pair with the word before.
+def ngram_keys(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word its key (even) and the key of its pair with the word before (odd).
 
-    Also returns which words begin a text, whose pair has no meaning, and per text
-    the position of its first word.
+    Also returns which words begin a text, whose pair has no meaning, and the number
+    of words of each text.
     """
-    words, bounds = word_hashes(data, offsets)
-    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
-    pairs = mix(before * np.uint64(MULTIPLIER) + words) % np.uint64(PAIR_BINS)
-    opens = np.zeros(len(words) + 1, bool)
-    opens[bounds[:-1]] = True
-    return ((words % np.uint64(WORD_BINS)).astype(np.int64), pairs.astype(np.int64),
-            opens[:-1], bounds)
+    found = [(np.zeros(0, np.uint64),) * 2 + (np.zeros(0, bool), np.zeros(0, np.int64))]
+    for _, data, offsets in text_blocks(texts.to_batches()):
+        words, bounds = word_hashes(data, offsets)
+        before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
+        pairs = mix(before * np.uint64(MULTIPLIER) + words)
+        opens = np.zeros(len(words) + 1, bool)
+        opens[bounds[:-1]] = True
+        found.append((words & ~np.uint64(1), pairs | np.uint64(1), opens[:-1], np.diff(bounds)))
+    words, pairs, opens, sizes = map(np.concatenate, zip(*found))
+    return words, pairs, opens, sizes
+
+
+def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
+    """Occurrences of every n-gram of a chunk of ``texts`` ``(target, chunk, text)``.
+
+    One row for each chunk and part of the hash range, with keys in order as
+    differences.
+    """
+    borders = np.array([part * (1 << 64) // parts for part in range(1, parts)], np.uint64)
+
+    def count(table: pa.Table) -> pa.Table:
+        words, pairs, opens, _ = ngram_keys(table)
+        keys, counts = np.unique(np.concatenate([words, pairs[~opens]]), return_counts=True)
+        cuts = np.searchsorted(keys, borders)
+        target, chunk = table["target"][0].as_py(), table["chunk"][0].as_py()
+        rows = [(target, chunk, part, pack(np.diff(own, prepend=np.uint64(0))),
+                 pack(number.astype(np.int32)))
+                for part, (own, number) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts)))
+                if len(own)]
+        kinds = (pa.bool_(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.table([pa.array(column, kind) for column, kind in zip(
+            zip(*rows) if rows else [()] * 5, kinds)], ["target", "chunk", "part", "keys", "counts"])
 
+    return texts.groupBy("target", "chunk").applyInArrow(count, NGRAMS)
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Occurrences ``(bin, count)`` over all texts; pairs come after the ``WORD_BINS`` words.
 
-    Every task sums its own texts first and sends each bin once.
+def total_counts(ngrams: DataFrame) -> DataFrame:
+    """For each background chunk and part, both models' counts of the n-grams that it sent, in order.
+
+    A row without a chunk has the part's number of different words and both models'
+    number of words.
+    """
+    def add(table: pa.Table) -> pa.Table:
+        part, aims, chunks = table["part"][0].as_py(), table["target"].to_pylist(), table["chunk"].to_pylist()
+        sent = [np.cumsum(unpack(raw.as_py(), np.uint64), dtype=np.uint64) for raw in table["keys"]]
+        counts = [unpack(raw.as_py(), np.int32) for raw in table["counts"]]
+        ends = np.cumsum([len(own) for own in sent])
+        keys, places = np.unique(np.concatenate(sent), return_inverse=True)
+        places = np.split(places, ends[:-1])
+        totals = np.zeros((2, len(keys)), np.int64)
+        for aim, place, number in zip(aims, places, counts):
+            # A chunk sends an n-gram once, so no place comes twice.
+            totals[int(aim), place] += number
+        words = totals[:, keys % np.uint64(2) == 0]
+        rows = [(None, part, None, None, words.shape[1], int(words[0].sum()), int(words[1].sum()))]
+        rows += [(chunk, part, pack(totals[0, place]), pack(totals[1, place]), None, None, None)
+                 for aim, chunk, place in zip(aims, chunks, places) if not aim]
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                        ["chunk", "part", "background", "target", "vocabulary", "background_words",
+                         "target_words"])
+
+    return ngrams.groupBy("part").applyInArrow(add, TOTALS)
+
+
+def log_chances(word: np.ndarray, pair: np.ndarray, opens: np.ndarray, all_words: int,
+                vocabulary: int, word_prior: float = 0.5, pair_prior: float = 50.0) -> np.ndarray:
+    """Log chance of each word after the one before it, from the counts of the words and pairs.
+
+    The word's own frequency counts as ``pair_prior`` more observations of every pair.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(WORD_BINS + PAIR_BINS, np.int64)
-        for _, data, offsets in text_blocks(batches):
-            words, pairs, opens, _ = ngram_bins(data, offsets)
-            total[:WORD_BINS] += np.bincount(words, minlength=WORD_BINS)
-            total[WORD_BINS:] += np.bincount(pairs[~opens], minlength=PAIR_BINS)
-        bins = np.flatnonzero(total)
-        for start in range(0, len(bins), 1 << 16):
-            part = bins[start:start + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)),
-                                              pa.array(total[part])], ["bin", "count"])
-
-    return docs.select("text").mapInArrow(count, "bin int, count long")
-
-
-@dataclass(frozen=True)
-class BigramModel:
-    words: np.ndarray
-    pairs: np.ndarray
-
-    @classmethod
-    def of(cls, counts: np.ndarray) -> BigramModel:
-        return cls(counts[:WORD_BINS].astype(np.float32), counts[WORD_BINS:].astype(np.float32))
-
-    def log_chances(self, words: np.ndarray, pairs: np.ndarray, opens: np.ndarray,
-                    word_prior: float = 0.5, pair_prior: float = 50.0) -> np.ndarray:
-        """Log chance of each word after the one before it.
-
-        The word's own frequency counts as ``pair_prior`` more observations of every pair.
-        """
-        own = (self.words[words] + word_prior) / (
-            self.words.sum(dtype=np.float64) + word_prior * WORD_BINS)
-        context = np.concatenate([np.zeros(1, np.int64), words[:-1]])[:len(words)]
-        after = (np.minimum(self.pairs[pairs], self.words[context]) + pair_prior * own) / (
-            self.words[context] + pair_prior)
-        return np.log(np.where(opens, own, after))
+    own = (word + word_prior) / (all_words + word_prior * vocabulary)
+    context = np.concatenate([np.zeros(1, np.int64), word[:-1]])[:len(word)]
+    return np.log(np.where(opens, own, (pair + pair_prior * own) / (context + pair_prior)))
 
 
 def score_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -89,38 +126,46 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
     The background model counts the texts of ``docs``, the target model those of
     ``target``. A text without words, or null, differs by 0.
     """
-    none = F.lit(0).cast("long")
-    counts = (count_ngrams(docs).select("bin", F.col("count").alias("background"), none.alias("target"))
-              .unionByName(count_ngrams(target).select("bin", none.alias("background"),
-                                                       F.col("count").alias("target")))
-              .groupBy("bin").agg(F.sum("background").alias("background"),
-                                  F.sum("target").alias("target")))
-    # At most WORD_BINS + PAIR_BINS rows, whatever the corpus.
-    table = counts.toArrow()
-    models = []
-    for name in ("target", "background"):
-        dense = np.zeros(WORD_BINS + PAIR_BINS, np.int64)
-        dense[table["bin"].to_numpy()] = table[name].to_numpy()
-        models.append(BigramModel.of(dense))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.arrow_udf("difference double, n_words long")
-    def score(texts: pa.Array) -> pa.Array:
-        aim, background = shared.value
-        differences, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
-        for _, data, offsets in text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            words, pairs, opens, bounds = ngram_bins(data, offsets)
-            losses = (background.log_chances(words, pairs, opens)
-                      - aim.log_chances(words, pairs, opens))
-            summed = np.concatenate([[0.0], np.cumsum(losses)])
-            count = np.diff(bounds)
-            differences.append((summed[bounds[1:]] - summed[bounds[:-1]]) / np.maximum(count, 1))
-            sizes.append(count)
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(differences), pa.float64()),
-             pa.array(np.concatenate(sizes), pa.int64())], ["difference", "n_words"])
-
-    return docs.withColumn("cross_entropy", score("text"))
+    chunks = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // CHUNK_BYTES)
+
+    def chunk(rows: DataFrame) -> Column:
+        # Copies of a text differ in other columns, which spreads them. Maps have no hash.
+        hashed = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
+        return F.pmod(hashed, F.lit(chunks)).cast("int").alias("chunk")
+
+    def ngrams(rows: DataFrame, aim: bool) -> DataFrame:
+        return count_ngrams(rows.select(F.lit(aim).alias("target"), chunk(rows), "text"), chunks)
+
+    # Storing the target's n-grams first frees the disk that selecting its texts took.
+    counts = stored(total_counts(stored(ngrams(target, True)).unionByName(ngrams(docs, False))))
+    vocabulary, *sizes = counts.where("chunk IS NULL").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)) for name in ("vocabulary", "background_words", "target_words")]
+    ).first()
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        words, pairs, opens, lengths = ngram_keys(table)
+        keys = np.unique(np.concatenate([words, pairs[~opens]]))
+        answers = answers.sort_by("part")
+        # The pair of a word that begins a text was not counted, and is not used.
+        word = np.searchsorted(keys, words)
+        pair = np.where(opens, 0, np.searchsorted(keys, pairs))
+        losses = np.zeros(len(words))
+        for name, size, sign in zip(("background", "target"), sizes, (1, -1)):
+            known = np.concatenate([np.zeros(0, np.int64),
+                                    *[unpack(raw.as_py(), np.int64) for raw in answers[name]]])
+            losses += sign * log_chances(known[word], known[pair], opens, size, vocabulary)
+        summed = np.concatenate([[0.0], np.cumsum(losses)])
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        difference = (summed[bounds[1:]] - summed[bounds[:-1]]) / np.maximum(lengths, 1)
+        return table.drop_columns("_chunk").append_column("cross_entropy", pa.StructArray.from_arrays(
+            [pa.array(difference), pa.array(lengths, pa.int64())], ["difference", "n_words"]))
+
+    schema = docs.withColumn("cross_entropy", F.lit(None).cast(
+        "struct<difference:double,n_words:long>")).schema
+    return (docs.withColumn("_chunk", chunk(docs)).groupBy("_chunk")
+            .cogroup(counts.where("chunk IS NOT NULL").select("chunk", "part", "background", "target")
+                     .groupBy("chunk"))
+            .applyInArrow(score, schema))
 
 
 def document_cross_entropy(spark: SparkSession, tables: str) -> DataFrame:
