@@ -1,10 +1,10 @@
 """Near-duplicate vectors within a label, found on robust-pruned neighbour graphs.
 
-Equal vectors are one class. The classes of a label are dealt to overlapping
-cluster shards; each shard builds a graph, a node's neighbour lists from all its
-shards are united, and every class searches its shards from their medoids,
-widening the search while it stays in range. Links are confirmed in double
-precision. Shards return counts and local groups, never pairs.
+Equal vectors are one class. Each class of a label has one home among cluster
+shards and is a guest in every other shard that a link from it can reach. A home
+builds a graph, and every class searches it from its medoid, widening the search
+while it stays in range; guests are compared with all of the home. Links are
+confirmed in double precision. Shards return counts and local groups, never pairs.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
 from eventide.llm.shared import read_table, stored
-from eventide.llm.vector_graph import DEGREE, VectorGraph
+from eventide.llm.vector_graph import VectorGraph
 
 SHARD_VECTORS = 10_000
 SAMPLE_VECTORS = 50_000
-OVERLAP = 2
 SLACK = 0.03
+BLOCK = 500
+AUDITED = 500
 
 
 def vector_classes(vectors: DataFrame) -> DataFrame:
@@ -51,8 +52,8 @@ def shard_centroids(classes: DataFrame, shard_vectors: int, steps: int = 8) -> l
     sizes = widths.groupBy("width").agg(F.max("count").alias("largest"), F.sum("count").alias("all"))
     centers = []
     for width, largest, total in sizes.collect():
-        # Each vector lies in several shards once there are several.
-        count = 1 if largest <= shard_vectors else -(-OVERLAP * largest // shard_vectors)
+        # Clusters differ in size, and guests need room too.
+        count = 1 if largest <= shard_vectors else -(-2 * largest // shard_vectors)
         if count == 1:
             centers.append(np.zeros((1, width)))
             continue
@@ -72,99 +73,115 @@ def shard_centroids(classes: DataFrame, shard_vectors: int, steps: int = 8) -> l
     return centers
 
 
-def deal_to_shards(classes: DataFrame, centers: list[np.ndarray]) -> DataFrame:
-    """Every class once for each of the `OVERLAP` cluster shards nearest to it."""
+def deal_to_shards(classes: DataFrame, centers: list[np.ndarray], least: float) -> DataFrame:
+    """Every class in its home shard, that of the nearest centre, and as a guest where links can lead.
+
+    Homes meet in a plane through the origin. A vector's sine to that plane is its
+    distance from it, so a link across needs one of at most that of the link's angle.
+    """
     by_width = {found.shape[1]: found for found in centers}
+    reach = np.sqrt(max(0.0, 1 - least * least)) if least > 0 else 1.0
 
     @F.pandas_udf("array<int>")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda v: np.argsort(-(by_width[len(v)] @ v), kind="stable")[:OVERLAP]
-                           .astype(np.int32))
-
-    return classes.withColumn("shards", nearest("vector")).select(
-        "label", F.explode("shards").alias("shard"), "shards", "node", "copies", "vector")
-
-
-def shard_graph(rows: pd.DataFrame) -> pd.DataFrame:
-    """Neighbour lists ``(label, node, near)`` of one shard."""
-    rows = rows.sort_values("node", ignore_index=True)
-    graph = VectorGraph.build(np.stack(rows.vector.to_numpy()))
-    ids = rows.node.to_numpy()
-    return pd.DataFrame({"label": rows.label, "node": rows.node,
-                         "near": [ids[near[near >= 0]] for near in graph.links]})
+    def reached(vectors: pd.Series) -> pd.Series:
+        def shards(vector: np.ndarray) -> np.ndarray:
+            found = by_width[len(vector)]
+            similar = found @ vector
+            home = int(similar.argmax())
+            apart = np.linalg.norm(found - found[home], axis=1)
+            near = np.flatnonzero(similar[home] - similar <= reach * apart + 1e-9)
+            return np.concatenate([[home], near[near != home]]).astype(np.int32)
+        return vectors.map(shards)
+
+    return classes.withColumn("shards", reached("vector")).select(
+        "label", F.posexplode("shards").alias("place", "shard"), "node", "copies", "vector"
+    ).withColumn("home", F.col("place") == 0).drop("place")
+
+
+def linked_at_home(exact: np.ndarray, least: float) -> np.ndarray:
+    """Which vectors of a home are linked, found on their neighbour graph."""
+    graph = VectorGraph.build(exact)
+    linked = np.zeros((len(exact), len(exact)), bool)
+    ends, _ = graph.search(graph.vectors)
+    starts = np.column_stack([ends, np.arange(len(exact))])
+    for first in range(0, len(exact), BLOCK):
+        block = slice(first, first + BLOCK)
+        for node, reached in enumerate(graph.within(starts[block], graph.vectors[block], least, SLACK), first):
+            linked[node, reached[exact[reached] @ exact[node] >= least]] = True
+    # A link that either end found belongs to both.
+    linked |= linked.T
+    np.fill_diagonal(linked, False)
+    return linked
 
 
 def search_shard(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Per class of a shard: linked vectors that this shard accounts for, its local group, and recall.
+    """Per class of a shard: the linked vectors of a class at home, and its local group.
 
-    A link inside several shards counts in the lowest that both ends share.
-    ``expected`` and ``met`` compare every fiftieth class with all others.
+    Guests are compared with the whole home, a block at a time. Their own links are
+    counted in their homes.
     """
     rows = rows.sort_values("node", ignore_index=True)
-    ids, shard = rows.node.to_numpy(), rows.shard.iloc[0]
-    exact = np.stack(rows.vector.to_numpy())
-    graph = VectorGraph(exact)
-    place = {node: i for i, node in enumerate(ids.tolist())}
-    near = [[place[n] for n in list_ if n in place] for list_ in rows.near]
-    graph.links = np.full((len(ids), max(DEGREE, max(map(len, near), default=1))), -1, np.int32)
-    for node, own in enumerate(near):
-        graph.links[node, :len(own)] = own
-    # Vectors dealt to the same shards share a kind; `ours` says whose links count here.
-    own = [tuple(sorted(shards)) for shards in rows.shards]
-    kinds = {shards: number for number, shards in enumerate(sorted(set(own)))}
-    kind = np.array([kinds[shards] for shards in own])
-    ours = np.array([[min(set(a) & set(b)) == shard for b in kinds] for a in kinds])
-    copies = rows.copies.to_numpy()
-    links = np.zeros(len(ids), np.int64)
-    group = np.arange(len(ids))
-    expected, met = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-    heads: list[np.ndarray] = []
-    tails: list[np.ndarray] = []
-    ends, _ = graph.search(graph.vectors)
-    starts = np.column_stack([ends, np.arange(len(ids))])
-    for node, reached in enumerate(graph.within(starts, graph.vectors, least, SLACK)):
-        linked = reached[exact[reached] @ exact[node] >= least]
-        linked = linked[linked != node]
-        heads.append(np.full(len(linked), node))
-        tails.append(linked)
-        if ids[node] % 50 == 0:
-            expected[node] = (exact @ exact[node] >= least).sum() - 1
-            met[node] = len(linked)
-    head, tail = np.concatenate(heads), np.concatenate(tails)
-    # A link that either end found belongs to both.
-    pairs = np.unique(np.concatenate([head * len(ids) + tail, tail * len(ids) + head]))
-    head, tail = pairs // len(ids), pairs % len(ids)
-    counted = ours[kind[head], kind[tail]]
-    np.add.at(links, head[counted], copies[tail[counted]])
-    while True:
-        before = group.copy()
-        np.minimum.at(group, head, group[tail])
-        group = group[group]
-        if (group == before).all():
-            break
-    return pd.DataFrame({"node": ids, "links": links, "group": ids[group], "expected": expected,
-                         "met": met})
+    home, guests = rows[rows.home], rows[~rows.home]
+    if home.empty:
+        return pd.DataFrame({"node": [], "links": [], "group": []}, dtype=np.int64)
+    ids, exact, copies = home.node.to_numpy(), np.stack(home.vector.to_numpy()), home.copies.to_numpy()
+    linked = linked_at_home(exact, least)
+    links = np.concatenate([linked[first:first + BLOCK] @ copies for first in range(0, len(ids), BLOCK)])
+    group = np.full(len(ids), -1)
+    for node in range(len(ids)):
+        frontier = np.array([node]) if group[node] < 0 else np.zeros(0, int)
+        group[frontier] = node
+        while len(frontier):
+            near = np.zeros(len(ids), bool)
+            for first in range(0, len(frontier), BLOCK):
+                near |= linked[frontier[first:first + BLOCK]].any(0)
+            frontier = np.flatnonzero(near & (group < 0))
+            group[frontier] = node
+    hosts = np.full(len(guests), -1)
+    for first in range(0, len(guests), BLOCK):
+        part = guests.iloc[first:first + BLOCK]
+        hits = np.stack(part.vector.to_numpy()) @ exact.T >= least
+        links += part.copies.to_numpy() @ hits
+        some = np.flatnonzero(hits.any(1))
+        hosts[first + some] = hits[some].argmax(1)
+        # A guest joins the groups of all that it is linked to.
+        for row in some:
+            own = group[hits[row]]
+            if own.min() < own.max():
+                group[np.isin(group, own)] = own.min()
+    met = hosts >= 0
+    return pd.DataFrame({
+        "node": np.concatenate([ids, guests.node.to_numpy()[met]]),
+        "links": np.concatenate([links, np.zeros(met.sum(), np.int64)]),
+        "group": np.concatenate([ids[group], ids[group[hosts[met]]]])})
+
+
+def audit_links(classes: DataFrame, totals: DataFrame, least: float) -> DataFrame:
+    """``expected`` and ``met`` links of `AUDITED` classes, compared with every vector of their label."""
+    sample = classes.orderBy(F.xxhash64("node")).limit(AUDITED).select(
+        "label", F.col("node").alias("audited"), F.col("vector").alias("own"))
+    cosine = F.aggregate(F.zip_with("own", "vector", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    other = (F.col("node") != F.col("audited")) & (F.size("own") == F.size("vector")) & (cosine >= least)
+    expected = sample.join(classes, "label").groupBy("audited").agg(
+        F.sum(F.when(other, F.col("copies")).otherwise(0)).alias("expected"))
+    return expected.join(totals, expected.audited == totals.node).select(
+        "node", "expected", F.col("links").alias("met"))
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.98, shard_vectors: int = SHARD_VECTORS
                  ) -> tuple[DataFrame, DataFrame]:
-    """Links of all vectors, and what the shards found.
+    """Links of all vectors, and an audit of them that runs only when it is read.
 
     The first table has ``vec_id, n_links, component_id`` for every row of ``vectors``
     ``(vec_id, embedding, label)``: vectors are linked if their labels are equal and
     their cosine is at least ``least``; a component is named by its smallest id. Vectors
     that cannot be compared, and those without a label, have no links. The second
-    has the audit's ``expected`` and ``met`` links for a fiftieth of the classes.
+    has the ``expected`` and ``met`` links of a sample.
     """
     classes = stored(vector_classes(vectors))
-    shards = stored(deal_to_shards(classes.drop("embedding"), shard_centroids(classes, shard_vectors)))
-    lists = shards.groupBy("label", "shard").applyInPandas(
-        shard_graph, "label long, node long, near array<long>")
-    united = lists.groupBy("label", "node").agg(
-        F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    found = stored(shards.join(united, ["label", "node"]).groupBy("label", "shard").applyInPandas(
-        lambda rows: search_shard(rows, least),
-        "node long, links long, `group` long, expected long, met long"))
+    shards = deal_to_shards(classes.drop("embedding"), shard_centroids(classes, shard_vectors), least)
+    found = stored(shards.groupBy("label", "shard", F.size("vector")).applyInPandas(
+        lambda rows: search_shard(rows, least), "node long, links long, `group` long"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("group").alias("b")))
     members = (vectors.select("vec_id", F.col("label").cast("long").alias("label"), "embedding")
@@ -172,7 +189,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, shard_vectors: int = S
                .join(totals, "node", "left").join(groups, "node", "left"))
     return members.select(
         "vec_id", F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-        F.coalesce("component", "node", "vec_id").alias("component_id")), found
+        F.coalesce("component", "node", "vec_id").alias("component_id")), audit_links(classes, totals, least)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
