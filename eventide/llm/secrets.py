@@ -53,6 +53,11 @@ CLASSES = (
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", 2.8),
     CharacterClass(r"^(?=.*[0-9].*[0-9].*[0-9])(?=.*[a-z])[a-z0-9]+$", 3.6),
     CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.7),
+    # Base32 and access keys: only 32 or 36 characters to draw from, so some repeat.
+    CharacterClass(r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", 3.3),
+    # One case with separators. Digits between letters tell a key from words with numbers.
+    CharacterClass(r"^(?=.*[0-9].*[0-9].*[0-9])(?=.*[a-z][0-9]+[a-z])[a-z0-9+/_=-]+$", 3.6),
+    CharacterClass(r"^(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Z][0-9]+[A-Z])[A-Z0-9+/_=-]+$", 3.5),
 )
 
 # Random-looking strings that are no secrets: sample values, UUIDs, paths of words, long dates.
