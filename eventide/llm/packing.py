@@ -33,29 +33,33 @@ def load_encoder(vocabulary: str):
 
     The name stands for two files of one vocabulary: its ``.tiktoken`` ranks,
     which encode several times faster, and its ``.json`` for tokenizers, which
-    takes texts that the faster matcher gives up on.
+    takes texts that the faster matcher gives up on and those that spell out one of
+    the vocabulary's added tokens, which has an id of its own.
     """
     import base64
+    import json
 
     import tiktoken
 
     with open(f"{vocabulary}.tiktoken", "rb") as file:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
+    with open(f"{vocabulary}.json", encoding="utf-8") as file:
+        added = [token["content"] for token in json.load(file)["added_tokens"]]
     fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @lru_cache(maxsize=1)
     def slower():
         from tokenizers import Tokenizer
 
-        exact = Tokenizer.from_file(f"{vocabulary}.json")
-        exact.encode_special_tokens = True
-        return exact
+        return Tokenizer.from_file(f"{vocabulary}.json")
 
     def encode(text: str) -> np.ndarray:
-        try:
-            return fast.encode_to_numpy(text, disallowed_special=())
-        except (ValueError, RuntimeError):
-            return np.array(slower().encode(text, add_special_tokens=False).ids, np.uint32)
+        if not any(token in text for token in added):
+            try:
+                return fast.encode_to_numpy(text, disallowed_special=())
+            except (ValueError, RuntimeError):
+                pass
+        return np.array(slower().encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 
