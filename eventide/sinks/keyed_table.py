@@ -1,11 +1,9 @@
-"""A keyed Parquet table updated in batches: upserts and deletes without MERGE.
+"""A keyed Parquet table updated in batches: upserts, deletes and expiry without MERGE.
 
-Plain Parquet has no MERGE, so this table is versioned. Keys are hashed into
-a fixed number of buckets. A batch rewrites only the buckets it touches, into
-a new folder named by the batch version, and publishes them last by writing a
-small commit record. Readers take, per bucket, the newest committed version,
-so a path that is being read is never overwritten, and a crash before the
-commit leaves the table as it was.
+A batch adds one small part with the newest row of each key it changes, through
+:class:`~eventide.sinks.batch_table.BatchTable`; nothing stored is rewritten for it. Readers
+take the newest row per key over all parts, and merging parts drops what is superseded, so
+writing a key costs a few rewrites in all, however many batches there are.
 
 Deletes are kept as tombstones carrying their sequence number, so a stale or
 replayed change (lower sequence) can never revive a deleted key. Replaying a
@@ -16,68 +14,76 @@ as the target of ``foreachBatch`` with the batch id as version.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from eventide.sinks.batch_table import BatchTable
 
 DELETED = "_deleted"
 BUCKET = "_bucket"
+BATCH = "_batch"
 
 
 class KeyedTable:
-    """A table of rows keyed by ``key`` columns, ordered by a sequence column ``seq``."""
+    """A table of rows keyed by ``key`` columns, ordered by a sequence column ``seq``.
+
+    Rows whose column ``expires`` is at or before the latest clock given to :meth:`apply` are
+    gone. Rows lie sorted by one of ``buckets`` hash values of their key, so that reading a few
+    keys skips most of a large table.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], seq: str,
-                 buckets: int = 64):
-        self.spark = spark
+                 buckets: int = 64, expires: str | None = None):
         self.root = root.rstrip("/")
         self.key = list(key)
         self.seq = seq
         self.buckets = buckets
-
-    # -- layout ------------------------------------------------------------
-    def _commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _data_path(self, version: int) -> str:
-        return f"{self.root}/v={version:020d}"
-
-    def commits(self) -> DataFrame | None:
-        """Committed (version, bucket) pairs, or None before the first commit."""
-        try:
-            return self.spark.read.json(self._commits_path(),
-                                        schema="version LONG, bucket INT")
-        except AnalysisException:
-            return None
+        self.expires = expires
+        self.table = BatchTable(spark, self.root, self._merged)
 
     def last_version(self) -> int | None:
-        commits = self.commits()
-        if commits is None:
-            return None
-        row = commits.agg(F.max("version")).first()
-        return row[0] if row else None
+        head = self.table.head()
+        return head.version if head else None
 
     # -- reading -----------------------------------------------------------
-    def read_all(self, before: int | None = None) -> DataFrame | None:
+    def _live(self, rows: DataFrame, info: dict) -> DataFrame:
+        if not self.expires or not info.get("clock"):
+            return rows
+        clock = F.timestamp_micros(F.lit(info["clock"]))
+        return rows.where(F.col(self.expires).isNull() | (F.col(self.expires) > clock))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        rest = F.struct(*[c for c in rows.columns if c not in self.key])
+        newest = F.max_by(rest, F.struct(self.seq, BATCH)).alias("_newest")
+        return rows.groupBy(*self.key).agg(newest).select(*self.key, "_newest.*")
+
+    def _merged(self, rows: DataFrame, info: dict) -> DataFrame:
+        return self._live(self._newest(rows), info).repartitionByRange(BUCKET).sortWithinPartitions(
+            BUCKET)
+
+    def read_all(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
         """Every key's newest row, tombstones included; None while empty.
 
-        With ``before``, the table as it was ahead of that version.
+        With ``before``, the table as it was ahead of that version; with ``keys``, only the rows
+        of these keys.
         """
-        commits = self.commits()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        latest = commits.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        if not latest:
+        rows = self.table.read(before)
+        if rows is None:
             return None
-        paths = [f"{self._data_path(r['version'])}/{BUCKET}={r['bucket']}" for r in latest]
-        return self.spark.read.parquet(*paths).drop(BUCKET)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
+        if keys is not None:
+            wanted = keys.select(*self.key).distinct()
+            touched = [r[0] for r in wanted.select(self._bucket_of()).distinct().collect()]
+            if len(touched) < self.buckets:
+                rows = rows.where(F.col(BUCKET).isin(touched))
+            rows = rows.join(wanted, self.key, "left_semi")
+        found = self._live(self._newest(rows), self.table.head(before).info)
+        return found.drop(BUCKET, BATCH)
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
         """Current rows (tombstones removed), without the bookkeeping columns."""
-        rows = self.read_all(before)
+        rows = self.read_all(before, keys)
         if rows is None:
             return None
         return rows.where(~F.col(DELETED)).drop(DELETED)
@@ -86,39 +92,23 @@ class KeyedTable:
     def _bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
-    def apply(self, changes: DataFrame, version: int, deleted: F.Column | None = None) -> bool:
+    def apply(self, changes: DataFrame, version: int, deleted: F.Column | None = None,
+              clock: datetime | None = None) -> bool:
         """Merge a batch of changes as ``version``; returns False for a replayed version.
 
         ``changes`` holds the key, ``seq`` and the value columns; ``deleted``
         marks delete rows (default: a ``_deleted`` column if present, else
         none). Within the batch and against the stored rows, the highest
-        ``seq`` per key wins.
+        ``seq`` per key wins, and of equal ones the later batch. ``clock`` is the
+        time by which rows expire; it never goes back.
         """
-        last = self.last_version()
-        if last is not None and version <= last:
-            return False
-        if deleted is not None:
-            flag = deleted
-        elif DELETED in changes.columns:
-            flag = F.col(DELETED)
-        else:
-            flag = F.lit(False)
-        batch = (changes.withColumn(DELETED, F.coalesce(flag, F.lit(False)))
-                 .withColumn(BUCKET, self._bucket_of()))
-        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-        if not touched:
+        head = self.table.head()
+        if head and version <= head.version:
             return False
-        current = self.read_all()
-        if current is not None:
-            stored = (current.withColumn(BUCKET, self._bucket_of())
-                      .where(F.col(BUCKET).isin(touched)))
-            batch = batch.unionByName(stored.select(*batch.columns))
-        winner = F.max_by(F.struct(*[c for c in batch.columns if c not in self.key]),
-                          F.col(self.seq))
-        merged = batch.groupBy(*self.key).agg(winner.alias("_w")).select(*self.key, "_w.*")
-        (merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(self._data_path(version)))
-        commit = self.spark.createDataFrame([(version, b) for b in touched],
-                                            "version LONG, bucket INT")
-        commit.coalesce(1).write.mode("append").json(self._commits_path())
-        return True
+        if deleted is None:
+            deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        rows = changes.withColumns({DELETED: F.coalesce(deleted, F.lit(False)),
+                                    BUCKET: self._bucket_of(), BATCH: F.lit(version).cast("long")})
+        clocks = [head.info.get("clock") if head else None, clock and int(clock.timestamp() * 1_000_000)]
+        info = {"clock": max((c for c in clocks if c), default=None)}
+        return self.table.append(self._newest(rows), version, info)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from eventide.sinks.batch_table import BatchTable, Folder
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sinks.writers import (document_actions, write_delimited, write_jdbc_once,
                                     write_latest_values)
@@ -67,3 +71,33 @@ def test_document_actions_carry_ids(spark):
     df = spark.createDataFrame([("house-view-beat-0-5", '{"phone":"1"}')], "doc_id string, doc string")
     line = document_actions(df, "doc_id", "doc").first()[0]
     assert line == '{"index":{"_id":"house-view-beat-0-5"}}\n{"phone":"1"}'
+
+
+def test_many_small_batches_leave_few_files_and_expire(spark):
+    root = tempfile.mkdtemp(prefix="small-")
+    start = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    table = KeyedTable(spark, root, ["k"], "seq", expires="until")
+    for batch in range(75):
+        row = [(f"k{batch % 10}", batch, start + dt.timedelta(hours=batch + 5))]
+        table.apply(spark.createDataFrame(row, "k string, seq int, until timestamp"), batch,
+                    clock=start + dt.timedelta(hours=batch))
+    # Keys of the last five batches are still valid, the others expired.
+    assert sorted(r["seq"] for r in table.read().collect()) == [70, 71, 72, 73, 74]
+    assert len(os.listdir(root)) < 40 and len(os.listdir(os.path.join(root, "_commits"))) < 12
+    some = spark.createDataFrame([("k1",), ("k3",), ("none",)], "k string")
+    assert sorted(r["seq"] for r in table.read(keys=some).collect()) == [71, 73]
+
+
+def test_a_batch_shows_whole_or_not_at_all(spark, monkeypatch):
+    table = BatchTable(spark, tempfile.mkdtemp(prefix="parts-"))
+    rows = spark.range(3)
+    assert table.read() is None and table.append(rows, 0, {"upto": 3})
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Folder, "publish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            table.append(spark.range(3, 5), 1)
+    assert table.read().count() == 3
+    again = BatchTable(spark, table.root)
+    assert again.append(spark.range(3, 5), 1) and not again.append(spark.range(9), 1)
+    assert again.read().count() == 5 and again.read(before=1).count() == 3
+    assert again.head(before=1).info == {"upto": 3}
