@@ -11,15 +11,16 @@ def is_json_object(col: Column | str) -> Column:
 
     ``json_object_keys`` alone accepts text after a valid object, so the value
     is also put into an array before an end mark: only a single complete value
-    leaves the mark in second place. The parser takes single quotes too; a text
-    that has any is parsed again strictly. Null gives false.
+    leaves the mark in second and last place. The parser takes single quotes and raw
+    control characters too; a text that has any is parsed again strictly. Null gives false.
     """
     col = F.col(col) if isinstance(col, str) else col
     wrapped = F.concat(F.lit("["), col, F.lit(',"end of value"]'))
-    strict = ~F.contains(col, F.lit("'")) | F.try_parse_json(col).isNotNull()
+    strict = ~F.rlike(col, F.lit(r"['\x00-\x1f]")) | F.try_parse_json(col).isNotNull()
     return F.coalesce(
         F.json_object_keys(col).isNotNull()
-        & (F.get_json_object(wrapped, "$[1]") == "end of value") & strict, F.lit(False))
+        & (F.get_json_object(wrapped, "$[1]") == "end of value")
+        & F.get_json_object(wrapped, "$[2]").isNull() & strict, F.lit(False))
 
 
 def string_field(value: Column, field: str) -> Column:

@@ -11,10 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.sequence import keyed_positions, rows_back, time_bucket
+from eventide.operators.sequence import time_bucket
+
+
+def _with_rows_before(df: DataFrame, ts: str, within_seconds: float, bucket_seconds: int) -> DataFrame:
+    """Rows dealt to time buckets, each with the rows up to ``within_seconds`` before it.
+
+    A run that is shorter than the limit then lies whole in the bucket of its last row, so it
+    is found with one shuffle and a busy key is spread over its buckets. ``_own`` is false
+    for the rows from before the bucket.
+    """
+    size = max(bucket_seconds, int(-(-within_seconds // 1)))
+    own = time_bucket(ts, size)
+    left = (own + 1) * (size * 1_000_000) - F.unix_micros(F.col(ts))
+    near = left <= int(within_seconds * 1_000_000)
+    return (df.withColumn("_home", own)
+            .withColumn("_bucket", F.explode(F.when(near, F.array("_home", F.col("_home") + 1))
+                                             .otherwise(F.array("_home"))))
+            .withColumn("_own", F.col("_bucket") == F.col("_home")))
 
 
 def consecutive_matches(df: DataFrame, keys: Sequence[str], ts: str,
@@ -25,25 +42,21 @@ def consecutive_matches(df: DataFrame, keys: Sequence[str], ts: str,
 
     ``order`` sorts a key's rows (it must start with ``ts`` and be unique).
     Returns the keys, ``first_<c>`` and ``last_<c>`` for ``ts`` and every
-    column of ``carry``. Counting matching rows as a running total makes the
-    test "all ``times`` rows match" a difference of two totals, so only one
-    join to the row ``times - 1`` places back is needed.
+    column of ``carry``.
     """
-    keys = list(keys)
     cols = [ts, *carry]
-    rows = df.select(*keys, *dict.fromkeys([*order, *cols]), F.coalesce(predicate, F.lit(False))
-                     .cast("int").alias("_hit"),
-                     time_bucket(ts, bucket_seconds).alias("_bucket"))
-    seq = keyed_positions(rows, keys, order, "_bucket", sums=["_hit"])
-    ends = seq.where((F.col("_hit") == 1) & (F.col("row_no") >= times))
-    starts = seq.where(F.col("_hit") == 1)
-    joined = rows_back(ends, keys, times - 1, [*cols, "_hit_upto"], "_first_",
-                       right=starts, how="inner")
+    rows = _with_rows_before(
+        df.select(*keys, *dict.fromkeys([*order, *cols]),
+                  F.coalesce(predicate, F.lit(False)).cast("int").alias("_hit")),
+        ts, within_seconds, bucket_seconds)
+    in_order = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    seen = rows.select(*keys, *cols, "_own",
+                       F.sum("_hit").over(in_order.rowsBetween(1 - times, 0)).alias("_hits"),
+                       F.lag(F.struct(*cols), times - 1).over(in_order).alias("_first"))
     within = F.expr(f"INTERVAL {int(within_seconds * 1_000_000)} MICROSECONDS")
-    hits_in_run = F.col("_hit_upto") - F.col("_first__hit_upto") + F.lit(1)
-    matched = joined.where((hits_in_run == times) & (F.col(ts) < F.col(f"_first_{ts}") + within))
-    return matched.select(*keys,
-                          *[F.col(f"_first_{c}").alias(f"first_{c}") for c in cols],
+    matched = seen.where(F.col("_own") & (F.col("_hits") == times)
+                         & (F.col(ts) < F.col(f"_first.{ts}") + within))
+    return matched.select(*keys, *[F.col(f"_first.{c}").alias(f"first_{c}") for c in cols],
                           *[F.col(c).alias(f"last_{c}") for c in cols])
 
 
@@ -57,25 +70,18 @@ def match_sequence(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[
     after the first. Matches may overlap. Returns the keys and, per step name
     ``s``, ``s_<c>`` for ``ts`` and each ``carry`` column.
     """
-    keys = list(keys)
     cols = [ts, *carry]
-    flags = [f"_step{i}" for i in range(len(steps))]
-    rows = df.select(*keys, *dict.fromkeys([*order, *cols]),
-                     *[F.coalesce(pred, F.lit(False)).alias(flag)
-                       for flag, (_, pred) in zip(flags, steps)],
-                     time_bucket(ts, bucket_seconds).alias("_bucket"))
-    seq = keyed_positions(rows, keys, order, "_bucket")
+    flags = [F.coalesce(predicate, F.lit(False)).alias(f"_step{i}")
+             for i, (_, predicate) in enumerate(steps)]
+    rows = _with_rows_before(df.select(*keys, *dict.fromkeys([*order, *cols]), *flags),
+                             ts, within_seconds, bucket_seconds)
+    in_order = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     last = len(steps) - 1
-    out = seq.where(F.col(flags[last]) & (F.col("row_no") > last))
-    for i in range(last):
-        earlier = seq.where(F.col(flags[i]))
-        out = rows_back(out, keys, last - i, cols, f"_s{i}_", right=earlier, how="inner")
+    seen = rows.select(*keys, "_own", *[F.lag(F.struct(*cols, F.col(f"_step{i}").alias("_hit")), last - i)
+                                        .over(in_order).alias(f"_row{i}") for i in range(len(steps))])
     within = F.expr(f"INTERVAL {int(within_seconds * 1_000_000)} MICROSECONDS")
-    first_ts = F.col(f"_s0_{ts}") if last > 0 else F.col(ts)
-    matched = out.where(F.col(ts) < first_ts + within)
-    picks = []
-    for i, (name, _) in enumerate(steps):
-        for c in cols:
-            src = F.col(c) if i == last else F.col(f"_s{i}_{c}")
-            picks.append(src.alias(f"{name}_{c}"))
-    return matched.select(*keys, *picks)
+    hit = F.col("_own") & (F.col(f"_row{last}.{ts}") < F.col(f"_row0.{ts}") + within)
+    for i in range(len(steps)):
+        hit = hit & F.col(f"_row{i}._hit")
+    return seen.where(hit).select(*keys, *[F.col(f"_row{i}.{c}").alias(f"{name}_{c}")
+                                           for i, (name, _) in enumerate(steps) for c in cols])

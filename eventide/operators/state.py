@@ -23,12 +23,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def first_seen_ttl(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str],
-                   ttl_seconds: int = 86400) -> DataFrame:
+                   ttl_seconds: int = 86400, last: DataFrame | None = None) -> DataFrame:
     """Rows that pass a first-seen filter whose suppression lasts ``ttl_seconds``.
 
     A key's first row passes; a later row passes when the key's last *passed*
     row is at least ``ttl_seconds`` earlier. Suppressed rows do not extend the
-    period. Returns the passed rows (key, ts and tie-breakers).
+    period. Returns the passed rows (key, ts and tie-breakers). ``last`` may hold
+    rows ``(key, ts)`` that passed earlier, one per key; the filter goes on from them.
 
     Each key passes at most one row per ``ttl_seconds`` of its time span, so
     the passed rows are found by advancing a frontier of one row per key,
@@ -45,8 +46,19 @@ def first_seen_ttl(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str]
     firsts = (rows.groupBy(key, "_b").agg(F.min(order).alias("_first"))
               .select(key, "_b", F.col("_first").alias("_row")))
     firsts = materialize(firsts)
-    frontier = materialize(firsts.groupBy(key).agg(F.min("_row").alias("_row")))
-    passed = [frontier]
+    frontier = firsts.groupBy(key).agg(F.min("_row").alias("_row"))
+    if last is None:
+        frontier = materialize(frontier)
+        passed = [frontier]
+    else:
+        earlier = F.struct(F.col(ts), *[F.lit(None).cast(df.schema[c].dataType).alias(c)
+                                        for c in tie_breakers])
+        earlier = last.select(key, earlier.alias("_earlier"))
+        known = F.col("_earlier").isNotNull()
+        frontier = materialize(frontier.join(earlier, key, "left").select(
+            key, F.when(known, F.col("_earlier")).otherwise(F.col("_row")).alias("_row"),
+            known.alias("_known")))
+        passed = [frontier.where("NOT _known").drop("_known")]
     ttl = F.expr(f"INTERVAL {ttl_seconds} SECONDS")
     while True:
         target = frontier.select(key, (F.col(f"_row.{ts}") + ttl).alias("_t"))
@@ -83,6 +95,30 @@ def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
                                    if c not in group])
 
 
+def counter_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], delta: str,
+                 bucket: Column) -> DataFrame:
+    """Each counter's deltas reduced to two numbers: their sum, and the lowest sum on the way.
+
+    That is all a counter with a floor at zero needs to know of them: :func:`after_run` turns
+    its value before them into its value after the last. Runs are reduced per ``bucket``, which
+    must not decrease along ``order``. Returns the keys, ``total`` and ``low``.
+    """
+    part = [*keys, "_bucket"]
+    upto = (Window.partitionBy(*part).orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = (df.withColumn("_bucket", bucket).withColumn("_sum", F.sum(delta).over(upto))
+            .groupBy(*part).agg(F.sum(delta).alias("_total"), F.min("_sum").alias("_low")))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_total").over(earlier), F.lit(0))
+    return (runs.withColumn("_before", before).groupBy(*keys)
+            .agg(F.sum("_total").alias("total"), F.min(F.col("_before") + F.col("_low")).alias("low")))
+
+
+def after_run(value: Column) -> Column:
+    """Value of a counter that never drops below zero after ``total`` and ``low`` of its deltas."""
+    return F.greatest(value + F.col("total"), F.col("total") - F.col("low"))
+
+
 def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     delta: str, bucket: Column) -> DataFrame:
     """Value after each delta of a counter that never drops below zero.

@@ -4,8 +4,8 @@ Counters follow the key-value store rule of the live dashboard: a counter
 that exists becomes ``value + delta`` and is deleted at zero or below; an
 absent counter ignores a non-positive delta and starts at a positive one; all
 counters expire at local midnight. That is ``c = max(0, c + delta)`` per
-``(counter, key, local day)``, computed by :func:`floored_counter` as a
-running sum minus its running minimum, without a per-row state machine.
+``(counter, key, local day)``, computed by :func:`counter_runs` from the sum of the
+deltas and its lowest point, without a per-row state machine.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from eventide.functions import localtime as lt
 from eventide.operators.rows import keep_rows
 from eventide.operators.sequence import keyed_positions
-from eventide.operators.state import floored_counter
+from eventide.operators.state import after_run, counter_runs
 from eventide.plans.warehouse import ALL_COUNTER, TAG_COUNTERS, envelopes, memo_deltas
-from eventide.sources.topics import once_per_record, read_table
+from eventide.sources.topics import POSITION_KEY, once_per_record, read_table
 
+COUNTER = ("counter", "worker_key", "day")
 DELTA_ORDER = ("src_partition", "src_offset", "delta_pos")
 
 
@@ -46,20 +47,16 @@ def counter_feeds(deltas: DataFrame) -> DataFrame:
     return deltas.withColumn("counter", F.explode(names))
 
 
-def daily_counters(feeds: DataFrame, keys, order, delta: str = "delta") -> DataFrame:
-    """Value of every floored counter at the end of its day; counters at zero are absent."""
-    values = floored_counter(feeds, keys, order, delta, _offset_bucket())
-    last = F.struct(*order)
-    return (values.groupBy(*keys).agg(F.max_by("value", last).alias("value"))
-            .where(F.col("value") > 0)
-            .withColumn("value", F.col("value").cast("bigint")))
+def activity_runs(binlog: DataFrame, roster: DataFrame) -> DataFrame:
+    """``total`` and ``low`` of the deltas of every ``COUNTER`` of on-duty workers."""
+    deltas = on_roster(memo_deltas(binlog), roster).withColumn("day", lt.local_date("src_ts"))
+    return counter_runs(counter_feeds(deltas), COUNTER, DELTA_ORDER, "delta", _offset_bucket())
 
 
 def activity_counters_of(binlog: DataFrame, roster: DataFrame) -> DataFrame:
-    deltas = on_roster(memo_deltas(binlog), roster).withColumn("day", lt.local_date("src_ts"))
-    feeds = counter_feeds(deltas)
-    return daily_counters(feeds, ["counter", "worker_key", "day"], list(DELTA_ORDER)).select(
-        "counter", "worker_key", "day", "value")
+    """Value of every counter at the end of its day; counters at zero are absent."""
+    value = after_run(F.lit(0)).cast("bigint")
+    return activity_runs(binlog, roster).select(*COUNTER, value.alias("value")).where("value > 0")
 
 
 def activity_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,23 +78,15 @@ def memo_messages(binlog: DataFrame) -> DataFrame:
 
 
 def roster_counters(messages: DataFrame, roster: DataFrame) -> DataFrame:
-    """Running message count per key, each total added to the key's floored daily counter.
+    """Sum per key and day of the running message counts of keys on the roster.
 
-    The running count (1, 2, 3, ... per key in arrival order) is computed
-    with :func:`keyed_positions`, so a chatty key is split into arrival-time
-    buckets; only keys on the roster then feed their counters.
+    The running count (1, 2, 3, ... per key by partition and offset) goes on over midnight. It
+    is computed with :func:`keyed_positions`, so a chatty key is split into ranges of offsets.
     """
-    order = ["src_ts", "src_partition", "src_offset"]
-    counted = keyed_positions(messages.withColumn("_bucket", F.floor(
-        F.unix_micros("src_ts") / F.lit(3_600_000_000))), ["worker_key"], order, "_bucket",
-        row_no="running_count").drop("_bucket")
-    gated = on_roster(counted, roster).withColumn("day", lt.local_date("src_ts"))
-    values = floored_counter(gated, ["worker_key", "day"], order, "running_count",
-                             F.floor(F.unix_micros("src_ts") / F.lit(3_600_000_000)))
-    return (values.groupBy("worker_key", "day")
-            .agg(F.max_by("value", F.struct(*order)).cast("bigint").alias("value"),
-                 F.count(F.lit(1)).alias("messages"))
-            .where(F.col("value") > 0))
+    counted = keyed_positions(messages.withColumn("_bucket", _offset_bucket()), ["worker_key"],
+                              POSITION_KEY, "_bucket", row_no="running_count")
+    return (on_roster(counted, roster).groupBy("worker_key", lt.local_date("src_ts").alias("day"))
+            .agg(F.sum("running_count").cast("bigint").alias("value")))
 
 
 def roster_message_counters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from eventide.functions import localtime as lt
 from eventide.functions.jsontext import is_json_object, string_field
 from eventide.functions.text import has_non_space
 from eventide.operators.rows import keep_rows
-from eventide.operators.state import first_per_group, first_seen_ttl
+from eventide.operators.state import first_per_group, first_seen_ttl, materialize
 from eventide.plans.views import ENVELOPE_TOPIC
 from eventide.sources.topics import ARRIVAL_ORDER, read_table
 
@@ -28,10 +28,24 @@ def owner_route(worker_id) -> F.Column:
     return F.when(has_non_space(worker_id), F.lit("private")).otherwise(F.lit("public"))
 
 
-def _records(view_log: DataFrame, topic: str) -> DataFrame:
-    return (view_log.where(F.col("topic") == topic)
-            .select(*ARRIVAL_ORDER, "value")
-            .distinct())
+def parse_views(view_log: DataFrame) -> DataFrame:
+    """``phone`` and ``worker_id`` of every ``house-view`` record, once each; no phone means dirty."""
+    value = F.col("value")
+    clean = is_json_object(value)
+    parsed = view_log.where(F.col("topic") == VIEW_TOPIC).select(
+        *ARRIVAL_ORDER, F.when(clean, F.get_json_object(value, "$.phone")).alias("phone"),
+        F.when(clean, F.get_json_object(value, "$.workerId")).alias("worker_id"))
+    return parsed.distinct()
+
+
+def route_views(views: DataFrame, passed: DataFrame) -> DataFrame:
+    """``route`` of every parsed view, given the positions of those that passed."""
+    marks = passed.select(*POSITION, F.lit(True).alias("_passed"))
+    route = (F.when(F.col("phone").isNull(), F.lit("dirty"))
+             .when(F.col("_passed").isNull(), F.lit("repeat"))
+             .otherwise(owner_route(F.col("worker_id"))))
+    return views.join(marks, list(POSITION), "left").select(
+        *POSITION, "phone", route.alias("route"), "worker_id", "src_ts")
 
 
 def route_first_visits(view_log: DataFrame, ttl_seconds: int = 86400) -> DataFrame:
@@ -40,21 +54,11 @@ def route_first_visits(view_log: DataFrame, ttl_seconds: int = 86400) -> DataFra
     The TTL runs from the last *passed* view, in processing order; suppressed
     views do not extend it.
     """
-    records = _records(view_log, VIEW_TOPIC)
-    value = F.col("value")
-    clean = is_json_object(value)
-    parsed = records.select(
-        *ARRIVAL_ORDER, "value",
-        F.when(clean, F.get_json_object(value, "$.phone")).alias("phone"),
-        F.when(clean, F.get_json_object(value, "$.workerId")).alias("worker_id"))
-    views = keep_rows(parsed, F.col("phone").isNotNull())
-    passed = first_seen_ttl(views, "phone", "src_ts", list(POSITION), ttl_seconds)
-    marks = passed.select(*POSITION, F.lit(True).alias("_passed"))
-    routed = parsed.join(marks, list(POSITION), "left")
-    route = (F.when(F.col("phone").isNull(), F.lit("dirty"))
-             .when(F.col("_passed").isNull(), F.lit("repeat"))
-             .otherwise(owner_route(F.col("worker_id"))))
-    return routed.select(*POSITION, "phone", route.alias("route"), "value", "src_ts")
+    # Stored once: finding first visits reads the views again and again.
+    views = materialize(parse_views(view_log))
+    passed = first_seen_ttl(views.where("phone IS NOT NULL"), "phone", "src_ts", list(POSITION),
+                            ttl_seconds)
+    return route_views(views, passed)
 
 
 def lead_first_visit_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,13 +76,13 @@ def route_daily_first_visits(view_log: DataFrame, doc_prefix: str = f"{ENVELOPE_
     hot phone never gathers in one task. Public rows get a document id built
     from the source position, so re-indexing a replay overwrites.
     """
-    records = _records(view_log, ENVELOPE_TOPIC)
     message = string_field(F.col("value"), "message")
-    clean_message = F.when(is_json_object(message), message)
-    parsed = (records.withColumn("message", clean_message)
-              .withColumn("phone", F.get_json_object("message", "$.phone"))
-              .withColumn("worker_id", F.get_json_object("message", "$.workerId"))
-              .withColumn("day", lt.local_date("src_ts")))
+    views = view_log.where(F.col("topic") == ENVELOPE_TOPIC).select(
+        *ARRIVAL_ORDER, F.when(is_json_object(message), message).alias("message"))
+    parsed = views.select(
+        *ARRIVAL_ORDER, F.get_json_object("message", "$.phone").alias("phone"),
+        F.get_json_object("message", "$.workerId").alias("worker_id"),
+        lt.local_date("src_ts").alias("day")).distinct()
     firsts = first_per_group(keep_rows(parsed, F.col("phone").isNotNull()), ["phone", "day"],
                              list(ARRIVAL_ORDER), list(POSITION))
     marks = firsts.select(*POSITION, F.lit(True).alias("_passed"))
@@ -90,7 +94,7 @@ def route_daily_first_visits(view_log: DataFrame, doc_prefix: str = f"{ENVELOPE_
                     F.concat(F.lit(doc_prefix), F.col("src_partition").cast("string"),
                              F.lit("-"), F.col("src_offset").cast("string")))
     return routed.select(*POSITION, "phone", "day", route.alias("route"),
-                         doc_id.alias("doc_id"), "message", "value")
+                         doc_id.alias("doc_id"))
 
 
 def lead_daily_public_index(spark: SparkSession, tables_dir: str) -> DataFrame:

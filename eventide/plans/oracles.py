@@ -56,6 +56,7 @@ USES = {
     "memo_deltas": ["envelopes"],
     "memo_tag_deltas": ["memo_deltas"],
     "activity_counters": ["memo_deltas"],
+    "roster_message_counters": ["envelopes"],
     "word_count": ["doc_tokens"],
     "word_running_count": ["doc_tokens"],
     "line_token_totals": ["doc_tokens"],

@@ -35,7 +35,7 @@ def worker_daily_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     leads = route_first_visits(read_table(spark, tables_dir, "view_log")).where("route = 'private'")
     events = worker_inserts(read_table(spark, tables_dir, "binlog")).select(
         "worker_id", "src_ts", F.lit(0).cast("long").alias("leads"), "memos", "score").unionByName(
-        leads.select(F.get_json_object("value", "$.workerId").alias("worker_id"), "src_ts",
+        leads.select("worker_id", "src_ts",
                      F.lit(1).cast("long").alias("leads"), F.lit(0).cast("long").alias("memos"),
                      F.lit(None).cast("long").alias("score")))
     workers = read_table(spark, tables_dir, "duty_roster", spread=False).select("worker_id")
