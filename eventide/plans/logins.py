@@ -20,6 +20,7 @@ from eventide.operators.sequence import arrival_watermark
 from eventide.operators.windows import session_numbers
 from eventide.sources.topics import ARRIVAL_ORDER, POSITION_KEY, once_per_record, read_table
 
+FAIL_MESSAGE = "login fail 3 times"
 EVENT_ORDER = ("ts", "src_partition", "src_offset")
 
 
@@ -76,7 +77,7 @@ def login_fail_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warnings for three failures in a row within ten seconds."""
     runs = failure_runs(read_table(spark, tables_dir, "login_log"), 3, 10)
     return runs.select("user_id", F.col("first_src_offset").alias("first_offset"),
-                       "first_ts", "last_ts", F.lit("login fail 3 times").alias("message"))
+                       "first_ts", "last_ts", F.lit(FAIL_MESSAGE).alias("message"))
 
 
 def login_double_fail(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,9 @@ USES = {
     "city_order_totals": ["order_store_from_binlog", "area_dimension"],
     "city_order_changelog": ["order_changes", "area_dimension"],
     "city_order_totals_stream": ["city_order_totals"],
+    "login_fail_warnings_stream": ["login_fail_warnings"],
+    "lead_first_visit_routing_stream": ["lead_first_visit_routing"],
+    "activity_counters_stream": ["activity_counters"],
     "score_change_table": ["envelopes"],
     "memo_deltas": ["envelopes"],
     "memo_tag_deltas": ["memo_deltas"],
