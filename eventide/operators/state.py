@@ -23,7 +23,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def first_seen_ttl(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str],
-                   ttl_seconds: int = 86400, last: DataFrame | None = None) -> DataFrame:
+                   ttl_seconds: int = 86400, last: DataFrame | None = None,
+                   rows_at_once: int = 10_000) -> DataFrame:
     """Rows that pass a first-seen filter whose suppression lasts ``ttl_seconds``.
 
     A key's first row passes; a later row passes when the key's last *passed*
@@ -31,6 +32,46 @@ def first_seen_ttl(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str]
     period. Returns the passed rows (key, ts and tie-breakers). ``last`` may hold
     rows ``(key, ts)`` that passed earlier, one per key; the filter goes on from them.
 
+    A key of at most ``rows_at_once`` rows is walked through in order, all such keys at once. The
+    few busier ones go through :func:`_advance`, which never holds a key whole. ``df`` is read
+    several times.
+    """
+    counts = df.groupBy(key).count().where(F.col("count") > rows_at_once)
+    busy = materialize(counts.select(key))
+    passed = _walk(df.join(busy, key, "left_anti"), key, ts, tie_breakers, ttl_seconds, last)
+    if busy.isEmpty():
+        return passed
+    return passed.unionByName(_advance(df.join(busy, key, "left_semi"), key, ts, tie_breakers,
+                                       ttl_seconds, last))
+
+
+def _walk(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str], ttl_seconds: int,
+          last: DataFrame | None) -> DataFrame:
+    """First-seen rows of keys whose rows fit into one array."""
+    row = F.struct(ts, *tie_breakers)
+    keys = df.groupBy(key).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+    if last is None:
+        keys = keys.withColumn("_last", F.lit(None).cast(df.schema[ts].dataType))
+    else:
+        keys = keys.join(last.select(key, F.col(ts).alias("_last")), key, "left")
+    ttl = F.expr(f"INTERVAL {ttl_seconds} SECONDS")
+    none = F.slice("_rows", F.lit(1), F.lit(0))
+
+    def step(found: Column, row: Column) -> Column:
+        fresh = found["last"].isNull() | (row[ts] >= found["last"] + ttl)
+        return F.when(fresh, F.struct(row[ts].alias("last"),
+                                      F.concat(found["passed"], F.array(row)).alias("passed"))
+                      ).otherwise(found)
+
+    passed = F.aggregate("_rows", F.struct(F.col("_last").alias("last"), none.alias("passed")), step,
+                         lambda found: found["passed"])
+    return keys.select(key, F.inline(passed))
+
+
+def _advance(df: DataFrame, key: str, ts: str, tie_breakers: Sequence[str], ttl_seconds: int,
+             last: DataFrame | None) -> DataFrame:
+    """First-seen rows of keys of any size.
+
     Each key passes at most one row per ``ttl_seconds`` of its time span, so
     the passed rows are found by advancing a frontier of one row per key,
     round by round: the number of rounds is bounded by the time span divided

@@ -112,12 +112,16 @@ def _ttl_model(times, ttl):
     return passed
 
 
-def test_first_seen_ttl_golden(spark):
+@pytest.mark.parametrize("rows_at_once", [5, 6])
+def test_first_seen_ttl_golden(spark, rows_at_once):
     hours = [0, 20, 24, 30, 47, 48]
     df = spark.createDataFrame([("p", ts(h * 3600), i) for i, h in enumerate(hours)],
                                "k string, t timestamp, i int")
-    out = first_seen_ttl(df, "k", "t", ["i"], 86400)
+    out = first_seen_ttl(df, "k", "t", ["i"], 86400, rows_at_once=rows_at_once)
     assert sorted(r["i"] for r in out.collect()) == [0, 2, 5]
+    last = spark.createDataFrame([("p", ts(6 * 3600)), ("q", ts(0))], "k string, t timestamp")
+    out = first_seen_ttl(df, "k", "t", ["i"], 86400, last, rows_at_once)
+    assert sorted(r["i"] for r in out.collect()) == [3]
 
 
 @SLOW
@@ -126,7 +130,8 @@ def test_first_seen_ttl_golden(spark):
 def test_first_seen_ttl_matches_chain(spark, rows):
     df = spark.createDataFrame([(k, ts(h * 3600), i) for i, (k, h) in enumerate(rows)],
                                "k string, t timestamp, i int")
-    got = {(r["k"], r["t"]) for r in first_seen_ttl(df, "k", "t", ["i"], 86400).collect()}
+    got = {(r["k"], r["t"]) for r in first_seen_ttl(df, "k", "t", ["i"], 86400,
+                                                        rows_at_once=6).collect()}
     expected = set()
     for key in {k for k, _ in rows}:
         for h in _ttl_model({h for k, h in rows if k == key}, 24):
