@@ -115,10 +115,14 @@ def login_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_bursts(good_logins(read_table(spark, tables_dir, "login_log")))
 
 
+def login_rows(login_log: DataFrame) -> DataFrame:
+    """Typed rows of the good lines, named by their source position."""
+    return good_logins(login_log).select("src_partition", "src_offset", "user_id", "ip", "state", "ts")
+
+
 def login_rows_to_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed login rows, as appended to the database table."""
-    return good_logins(read_table(spark, tables_dir, "login_log")).select(
-        "src_partition", "src_offset", "user_id", "ip", "state", "ts")
+    """Typed login rows, as :mod:`eventide.streaming.append` adds them to a database table."""
+    return login_rows(read_table(spark, tables_dir, "login_log"))
 
 
 def window_stats(logins: DataFrame, size_seconds: int = 4, delay_seconds: float = 3.0
@@ -167,12 +171,17 @@ def session_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_stats(good_logins(read_table(spark, tables_dir, "login_log")))
 
 
-def line_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each source line once, unchanged, with its source position, ready to republish."""
-    lines = read_table(spark, tables_dir, "login_log").where(F.col("value").isNotNull())
+def relayed_lines(records: DataFrame) -> DataFrame:
+    """Each source line once, unchanged, with its source position."""
+    lines = records.where(F.col("value").isNotNull())
     return once_per_record(lines.select("src_partition", "src_offset", "value"), POSITION_KEY)
 
 
+def line_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the login topic, ready to republish."""
+    return relayed_lines(read_table(spark, tables_dir, "login_log"))
+
+
 def message_counts(records: DataFrame) -> DataFrame:
     """Total count per exact message text: the last running count written per key."""
     return (records.where(F.col("value").isNotNull())

@@ -23,24 +23,29 @@ def malformed(records: DataFrame, well_formed: Column) -> DataFrame:
                                      ~F.coalesce(well_formed, F.lit(False))))
 
 
+def _hit() -> Column:
+    return ((F.size(split_fields("value", SOH)) == 20)
+            | (F.size(split_fields("value", DOUBLE_PIPE)) >= 8))
+
+
+def _beacon() -> Column:
+    return F.size(split_fields(F.try_url_decode(F.col("value")), SOH)) >= 3
+
+
+# Malformed records of each topic table. What the fields say makes no record malformed.
+MALFORMED = {
+    # Web hits have 20 fields and app hits at least 8, beacons decode to at least 3.
+    "access_log": lambda records: malformed(records, _hit()),
+    "track_log": lambda records: malformed(records, _beacon()),
+    # Change and view records are one JSON object; a shipped view holds another as its message.
+    "binlog": lambda records: malformed(records, is_json_object("value")),
+    "view_log": lambda records: malformed(
+        records, is_json_object(view_json(F.col("topic"), F.col("value")))),
+    "login_log": lambda records: login_quarantine(records).select(*RECORD),
+}
+
+
 def topic_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of all five topics whose layout cannot be read.
-
-    Web hits have 20 fields and app hits at least 8, beacons decode to at least 3, change
-    and view records are one JSON object (a shipped view holds another as its message),
-    and login lines parse. What the fields say makes no record malformed.
-    """
-    value = F.col("value")
-    hit = ((F.size(split_fields("value", SOH)) == 20)
-           | (F.size(split_fields("value", DOUBLE_PIPE)) >= 8))
-    beacon = F.size(split_fields(F.try_url_decode(value), SOH)) >= 3
-    well_formed = {
-        "access_log": hit,
-        "track_log": beacon,
-        "binlog": is_json_object(value),
-        "view_log": is_json_object(view_json(F.col("topic"), value)),
-    }
-    found = [malformed(read_table(spark, tables_dir, name), rule)
-             for name, rule in well_formed.items()]
-    found.append(login_quarantine(read_table(spark, tables_dir, "login_log")).select(*RECORD))
-    return reduce(DataFrame.unionByName, found)
+    """Records of all five topics whose layout cannot be read."""
+    return reduce(DataFrame.unionByName,
+                  [rows(read_table(spark, tables_dir, name)) for name, rows in MALFORMED.items()])

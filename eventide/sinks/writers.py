@@ -1,4 +1,4 @@
-"""Writers for the job outputs: delimited text, topics, JDBC tables and document indexes.
+"""Writers for the job outputs: delimited text, topics, latest values and document indexes.
 
 All writers are plain DataFrame writes, so they run in the executors; nothing
 is gathered on the driver. Streaming callers use them from ``foreachBatch``.
@@ -44,47 +44,15 @@ def write_topic(df: DataFrame, servers: str, topic: str, value_col: str = "value
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 50,
-               properties: dict[str, str] | None = None) -> None:
-    """Append rows to a database table, ``batch_size`` rows per insert batch."""
-    props = dict(properties or {})
-    (df.write.mode("append").option("batchsize", str(batch_size))
-     .jdbc(url, table, properties=props))
-
-
-def write_jdbc_once(df: DataFrame, url: str, table: str, key: Sequence[str],
-                    batch_size: int = 50, properties: dict[str, str] | None = None) -> int:
-    """Append only rows whose key is not in the table yet; returns the rows appended.
-
-    Reading the table's keys back and anti-joining makes a replayed batch (for
-    example after a restart) write nothing twice. The key read is a parallel
-    JDBC read of the key columns only.
-    """
-    props = dict(properties or {})
-    spark = df.sparkSession
-    try:
-        existing = spark.read.jdbc(url, table, properties=props).select(*key)
-        fresh = df.join(existing, list(key), "left_anti")
-    except Exception as exc:
-        if "exist" not in str(exc).lower() and "not found" not in str(exc).lower():
-            raise
-        fresh = df
-    fresh = fresh.cache()
-    count = fresh.count()
-    if count:
-        write_jdbc(fresh, url, table, batch_size, props)
-    fresh.unpersist()
-    return count
-
-
 def document_actions(df: DataFrame, id_col: str, doc_col: str) -> DataFrame:
     """Bulk-index lines: an ``index`` action naming the document id, then the document.
 
     Indexing by an id taken from the source position makes a replay overwrite
-    the same documents instead of adding copies.
+    the same documents instead of adding copies. A request body is read line by line, so line
+    breaks between the parts of a JSON document become spaces (inside its texts they are escaped).
     """
     action = F.to_json(F.struct(F.struct(F.col(id_col).alias("_id")).alias("index")))
-    return df.select(F.concat_ws("\n", action, F.col(doc_col)).alias("value"))
+    return df.select(F.concat_ws("\n", action, F.translate(doc_col, "\r\n", "  ")).alias("value"))
 
 
 def write_documents(df: DataFrame, path: str, id_col: str, doc_col: str,

@@ -8,10 +8,12 @@ import tempfile
 
 import pytest
 
+from eventide.plans.logins import login_quarantine, login_rows
 from eventide.sinks.batch_table import BatchTable, Folder
+from eventide.sinks.database import DatabaseTable
 from eventide.sinks.keyed_table import KeyedTable
-from eventide.sinks.writers import (document_actions, write_delimited, write_jdbc_once,
-                                    write_latest_values)
+from eventide.sinks.writers import document_actions, write_delimited, write_latest_values
+from eventide.streaming.append import append_topic
 
 
 def _rows(df):
@@ -44,16 +46,49 @@ def test_latest_values_last_write_wins(spark):
     assert sorted((r["key"], r["value"]) for r in table.read().collect()) == [("m", "2"), ("n", "1")]
 
 
-def test_jdbc_writes_each_row_once(spark):
-    folder = tempfile.mkdtemp(prefix="derby-")
-    url = f"jdbc:derby:{os.path.join(folder, 'db')};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+@pytest.fixture
+def database(spark):
+    url = f"jdbc:derby:{os.path.join(tempfile.mkdtemp(prefix='derby-'), 'db')};create=true"
+    return lambda: DatabaseTable(spark, url, "logins", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def test_database_rows_are_added_once_whenever_the_job_stops(spark, database, monkeypatch):
     rows = spark.createDataFrame([(0, i, f"u{i}") for i in range(120)],
                                  "src_partition int, src_offset long, user_name string")
-    assert write_jdbc_once(rows, url, "LOGINS", ["src_partition", "src_offset"], 50, props) == 120
-    assert write_jdbc_once(rows, url, "LOGINS", ["src_partition", "src_offset"], 50, props) == 0
-    back = spark.read.jdbc(url, "LOGINS", properties=props)
-    assert back.count() == 120
+    run = DatabaseTable._run
+    for stop in ("CREATE", "INSERT", "DROP"):
+        def stopping(table, *statements, stop=stop):
+            if statements[0].startswith(stop):
+                raise RuntimeError("stopped")
+            return run(table, *statements)
+
+        with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+            stopped.setattr(DatabaseTable, "_run", stopping)
+            database().append(rows, 0)
+    assert not database().append(rows, 0)
+    # A task that is repeated leaves its rows twice; the batch is then inserted anew.
+    insert, tries = DatabaseTable._insert, []
+
+    def repeated(table, rows, name):
+        tries.append(name)
+        if len(tries) == 1:
+            insert(table, rows, name)
+        return insert(table, rows, name)
+
+    monkeypatch.setattr(DatabaseTable, "_insert", repeated)
+    assert database().append(spark.createDataFrame([(1, 5, None)], rows.schema), 1)
+    assert database().read().count() == 121 and len(tries) == 3
+
+
+def test_login_rows_reach_the_database_across_runs(spark, data_root, tmp_path, database):
+    records = spark.read.parquet(os.path.join(data_root, "sf0.001", "login_log.parquet"))
+    first, rest = records.where("src_offset < 40"), records.where("src_offset >= 40")
+    for part in (first, rest.unionByName(first)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/login_log.parquet")
+        job = append_topic(spark, f"{tmp_path}/in", "login_rows", f"{tmp_path}/job", database())
+    expected = login_rows(records)
+    assert _rows(database().read()) == _rows(expected)
+    assert job.quarantine.read().count() == login_quarantine(records).count() > 0
 
 
 def test_delimited_and_tuple_text(spark):
@@ -101,3 +136,8 @@ def test_a_batch_shows_whole_or_not_at_all(spark, monkeypatch):
     assert again.append(spark.range(3, 5), 1) and not again.append(spark.range(9), 1)
     assert again.read().count() == 5 and again.read(before=1).count() == 3
     assert again.head(before=1).info == {"upto": 3}
+
+
+def test_documents_with_line_breaks_stay_on_one_line(spark):
+    df = spark.createDataFrame([("1", '{\n"phone":\r\n"a\\nb"}')], "doc_id string, doc string")
+    assert document_actions(df, "doc_id", "doc").first()[0].split("\n")[1:] == ['{ "phone":  "a\\nb"}']
