@@ -2,9 +2,11 @@
 
 Both are word-bigram models with the same smoothing over one shared vocabulary,
 the words of all texts. Every word and word pair has a count of its own, known by
-its 64-bit hash. Counts come from all texts. A document's score is the mean over
-its words of the target model's loss less the background model's; negative means
-target-like.
+its 64-bit hash. The background model counts all texts, the target model the chosen ones;
+the background's counts are scaled to the target's number of words, so that smoothing
+weighs the same in both. A document's score is the mean over its words of the target
+model's loss less the background model's; negative means target-like. Its own words are
+taken out of both models first, so a chosen document scores like an equal one left out.
 
 Texts are dealt to chunks. A chunk sends each of its n-grams once, to the part of
 the hash range that it falls in; the part adds up all chunks' counts and answers
@@ -14,8 +16,11 @@ very common n-gram weighs no more than a rare one.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +28,10 @@ from eventide.llm.shared import read_table, stored
 from eventide.llm.textblocks import MULTIPLIER, mix, text_blocks, word_hashes
 
 CHUNK_BYTES = 1 << 23
-NGRAMS = "target boolean, chunk int, part int, keys binary, counts binary"
+# Parts grow more slowly than chunks, or each of their many pairs would hold next to nothing.
+PARTS_POWER = 0.8
+MODELS = ("background", "target")
+NGRAMS = "chunk int, part int, keys binary, background binary, target binary"
 TOTALS = ("chunk int, part int, background binary, target binary, "
           "vocabulary long, background_words long, target_words long")
 
@@ -56,60 +64,74 @@ def ngram_keys(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return words, pairs, opens, sizes
 
 
-def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
-    """Occurrences of every n-gram of a chunk of ``texts`` ``(target, chunk, text)``.
+def chosen(texts: pa.Table, target: pa.Table) -> np.ndarray:
+    """Which texts the target names."""
+    ids = target["doc_id"].combine_chunks()
+    return pc.is_in(texts["doc_id"], value_set=ids, skip_nulls=True).to_numpy().astype(np.int64)
+
 
-    One row for each chunk and part of the hash range, with keys in order as
-    differences.
+def count_ngrams(texts: DataFrame, target: DataFrame, parts: int) -> DataFrame:
+    """Occurrences of every n-gram of a chunk of ``texts`` ``(chunk, doc_id, text)`` in both models.
+
+    ``target`` is ``(chunk, doc_id)``. One row for each chunk and part of the hash range, with
+    keys in order as differences.
     """
     borders = np.array([part * (1 << 64) // parts for part in range(1, parts)], np.uint64)
-
-    def count(table: pa.Table) -> pa.Table:
-        words, pairs, opens, _ = ngram_keys(table)
-        keys, counts = np.unique(np.concatenate([words, pairs[~opens]]), return_counts=True)
-        cuts = np.searchsorted(keys, borders)
-        target, chunk = table["target"][0].as_py(), table["chunk"][0].as_py()
-        rows = [(target, chunk, part, pack(np.diff(own, prepend=np.uint64(0))),
-                 pack(number.astype(np.int32)))
-                for part, (own, number) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts)))
-                if len(own)]
-        kinds = (pa.bool_(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+
+    def count(texts: pa.Table, target: pa.Table) -> pa.Table:
+        rows = []
+        if len(texts):
+            words, pairs, opens, lengths = ngram_keys(texts)
+            aimed = np.repeat(chosen(texts, target), lengths)
+            keys, places = np.unique(np.concatenate([words, pairs[~opens]]), return_inverse=True)
+            aims = np.bincount(places, np.concatenate([aimed, aimed[~opens]]), len(keys))
+            cuts = np.searchsorted(keys, borders)
+            split = [np.split(column, cuts) for column in (keys, np.bincount(places, minlength=len(keys)), aims)]
+            rows = [(texts["chunk"][0].as_py(), part, pack(np.diff(own, prepend=np.uint64(0))),
+                     *[pack(number.astype(np.int32)) for number in numbers])
+                    for part, (own, *numbers) in enumerate(zip(*split)) if len(own)]
         return pa.table([pa.array(column, kind) for column, kind in zip(
-            zip(*rows) if rows else [()] * 5, kinds)], ["target", "chunk", "part", "keys", "counts"])
+            zip(*rows) if rows else [()] * 5, kinds)], ["chunk", "part", "keys", *MODELS])
 
-    return texts.groupBy("target", "chunk").applyInArrow(count, NGRAMS)
+    return texts.groupBy("chunk").cogroup(target.groupBy("chunk")).applyInArrow(count, NGRAMS)
 
 
 def total_counts(ngrams: DataFrame) -> DataFrame:
-    """For each background chunk and part, both models' counts of the n-grams that it sent, in order.
+    """For each chunk and part, both models' counts of the n-grams that it sent, in order.
 
     A row without a chunk has the part's number of different words and both models'
     number of words.
     """
     def add(table: pa.Table) -> pa.Table:
-        part, aims, chunks = table["part"][0].as_py(), table["target"].to_pylist(), table["chunk"].to_pylist()
+        part, chunks = table["part"][0].as_py(), table["chunk"].to_pylist()
         sent = [np.cumsum(unpack(raw.as_py(), np.uint64), dtype=np.uint64) for raw in table["keys"]]
-        counts = [unpack(raw.as_py(), np.int32) for raw in table["counts"]]
         ends = np.cumsum([len(own) for own in sent])
         keys, places = np.unique(np.concatenate(sent), return_inverse=True)
         places = np.split(places, ends[:-1])
         totals = np.zeros((2, len(keys)), np.int64)
-        for aim, place, number in zip(aims, places, counts):
-            # A chunk sends an n-gram once, so no place comes twice.
-            totals[int(aim), place] += number
+        for total, model in zip(totals, MODELS):
+            for place, raw in zip(places, table[model]):
+                # A chunk sends an n-gram once, so no place comes twice.
+                total[place] += unpack(raw.as_py(), np.int32)
         words = totals[:, keys % np.uint64(2) == 0]
         rows = [(None, part, None, None, words.shape[1], int(words[0].sum()), int(words[1].sum()))]
         rows += [(chunk, part, pack(totals[0, place]), pack(totals[1, place]), None, None, None)
-                 for aim, chunk, place in zip(aims, chunks, places) if not aim]
+                 for chunk, place in zip(chunks, places)]
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-                        ["chunk", "part", "background", "target", "vocabulary", "background_words",
-                         "target_words"])
+                        ["chunk", "part", *MODELS, "vocabulary", "background_words", "target_words"])
 
     return ngrams.groupBy("part").applyInArrow(add, TOTALS)
 
 
-def log_chances(word: np.ndarray, pair: np.ndarray, opens: np.ndarray, all_words: int,
+def own_counts(places: np.ndarray, texts: np.ndarray, size: int) -> np.ndarray:
+    """How often each n-gram, given by its place among ``size``, occurs in its own text."""
+    _, inverse, counts = np.unique(texts * size + places, return_inverse=True, return_counts=True)
+    return counts[inverse]
+
+
+def log_chances(word: np.ndarray, pair: np.ndarray, opens: np.ndarray, all_words: np.ndarray,
                 vocabulary: int, word_prior: float = 0.5, pair_prior: float = 50.0) -> np.ndarray:
     """Log chance of each word after the one before it, from the counts of the words and pairs.
 
@@ -121,57 +143,61 @@ def log_chances(word: np.ndarray, pair: np.ndarray, opens: np.ndarray, all_words
 
 
 def score_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Add ``cross_entropy`` (``difference, n_words``) of every text of ``docs``.
+    """``doc_id, difference, n_words`` for every row of ``docs`` ``(doc_id, text)``.
 
-    The background model counts the texts of ``docs``, the target model those of
-    ``target``. A text without words, or null, differs by 0.
+    ``target`` names the ``doc_id`` of the texts that the target model counts; ids that ``docs``
+    lacks, and null ones, add nothing. A text without words, or null, differs by 0.
     """
     chunks = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // CHUNK_BYTES)
+    parts = math.ceil(chunks ** PARTS_POWER)
 
-    def chunk(rows: DataFrame) -> Column:
-        # Copies of a text differ in other columns, which spreads them. Maps have no hash.
-        hashed = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
-        return F.pmod(hashed, F.lit(chunks)).cast("int").alias("chunk")
-
-    def ngrams(rows: DataFrame, aim: bool) -> DataFrame:
-        return count_ngrams(rows.select(F.lit(aim).alias("target"), chunk(rows), "text"), chunks)
+    def chunk(*spread: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id", *spread), F.lit(chunks)).cast("int").alias("chunk")
 
-    # Storing the target's n-grams first frees the disk that selecting its texts took.
-    counts = stored(total_counts(stored(ngrams(target, True)).unionByName(ngrams(docs, False))))
+    # Texts without an id are in no target, so any chunk will do.
+    own = F.when(F.col("doc_id").isNull(), chunk("text")).otherwise(chunk())
+    texts = docs.select(own.alias("chunk"), "doc_id", "text")
+    aims = target.where("doc_id IS NOT NULL").select(chunk(), "doc_id").distinct()
+    counts = stored(total_counts(stored(count_ngrams(texts, aims, parts))))
     vocabulary, *sizes = counts.where("chunk IS NULL").agg(
         *[F.coalesce(F.sum(name), F.lit(0)) for name in ("vocabulary", "background_words", "target_words")]
     ).first()
+    scales = (sizes[1] / max(sizes[0], 1), 1)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         words, pairs, opens, lengths = ngram_keys(table)
         keys = np.unique(np.concatenate([words, pairs[~opens]]))
-        answers = answers.sort_by("part")
+        aimed = chosen(table, answers)
+        answers = answers.filter(pc.is_valid(answers["part"])).sort_by("part")
         # The pair of a word that begins a text was not counted, and is not used.
         word = np.searchsorted(keys, words)
         pair = np.where(opens, 0, np.searchsorted(keys, pairs))
+        place = np.repeat(np.arange(len(lengths)), lengths)
+        own_word = own_counts(word, place, len(keys))
+        own_pair = np.zeros(len(words), np.int64)
+        own_pair[~opens] = own_counts(pair[~opens], place[~opens], len(keys))
         losses = np.zeros(len(words))
-        for name, size, sign in zip(("background", "target"), sizes, (1, -1)):
+        for name, size, scale, inside, sign in zip(MODELS, sizes, scales, (np.ones_like(aimed), aimed), (1, -1)):
             known = np.concatenate([np.zeros(0, np.int64),
                                     *[unpack(raw.as_py(), np.int64) for raw in answers[name]]])
-            losses += sign * log_chances(known[word], known[pair], opens, size, vocabulary)
+            mine = inside[place]
+            losses += sign * log_chances(
+                scale * (known[word] - mine * own_word), scale * (known[pair] - mine * own_pair), opens,
+                scale * (size - mine * lengths[place]), vocabulary)
         summed = np.concatenate([[0.0], np.cumsum(losses)])
         bounds = np.concatenate([[0], np.cumsum(lengths)])
         difference = (summed[bounds[1:]] - summed[bounds[:-1]]) / np.maximum(lengths, 1)
-        return table.drop_columns("_chunk").append_column("cross_entropy", pa.StructArray.from_arrays(
-            [pa.array(difference), pa.array(lengths, pa.int64())], ["difference", "n_words"]))
+        return pa.table([table["doc_id"], pa.array(difference), pa.array(lengths, pa.int64())],
+                        ["doc_id", "difference", "n_words"])
 
-    schema = docs.withColumn("cross_entropy", F.lit(None).cast(
-        "struct<difference:double,n_words:long>")).schema
-    return (docs.withColumn("_chunk", chunk(docs)).groupBy("_chunk")
-            .cogroup(counts.where("chunk IS NOT NULL").select("chunk", "part", "background", "target")
-                     .groupBy("chunk"))
-            .applyInArrow(score, schema))
+    # A chunk's answers come with the target's ids in it.
+    answers = counts.where("chunk IS NOT NULL").select("chunk", "part", *MODELS).unionByName(
+        aims, allowMissingColumns=True)
+    result = texts.select("doc_id", F.lit(0.0).alias("difference"), F.lit(0).cast("long").alias("n_words")).schema
+    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, result)
 
 
 def document_cross_entropy(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's cross-entropy difference; the target is all documents labelled good and not toxic."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    # Labels grow with the corpus, so they are joined by sorting at every size.
-    good = read_table(spark, tables, "labels").where("quality = 1 AND toxic = 0").hint("merge")
-    scored = score_cross_entropy(docs, docs.join(good, "doc_id", "left_semi"))
-    return scored.select("doc_id", "cross_entropy.difference", "cross_entropy.n_words")
+    good = read_table(spark, tables, "labels").where("quality = 1 AND toxic = 0")
+    return score_cross_entropy(read_table(spark, tables, "documents"), good)
