@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans import (clickstream, counters, leads, logins, quarantine, scorecard, views,
                             warehouse, words)
-from eventide.streaming import activity_counters, lead_routing, login_warnings
-from eventide.streaming import jobs as streaming_jobs
+from eventide.streaming import activity_counters, city_totals, lead_routing, login_warnings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,7 +55,7 @@ JOBS: dict[str, Job] = {
     "area_ancestry": warehouse.area_ancestry,
     "city_order_totals": warehouse.city_order_totals,
     "city_order_changelog": warehouse.city_order_changelog,
-    "city_order_totals_stream": streaming_jobs.city_order_totals_stream,
+    "city_order_totals_stream": city_totals.city_order_totals_stream,
     "login_fail_warnings_stream": login_warnings.login_fail_warnings_stream,
     "lead_first_visit_routing_stream": lead_routing.lead_first_visit_routing_stream,
     "activity_counters_stream": activity_counters.activity_counters_stream,

@@ -136,14 +136,18 @@ def area_changes(binlog: DataFrame) -> DataFrame:
     return once_per_record(named).drop("topic")
 
 
-def area_store(area_cells: DataFrame, binlog: DataFrame) -> DataFrame:
-    """Stored area cells overlaid by the change log's area changes."""
+def changed_areas(area_cells: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored area cells overlaid by area changes."""
     columns = [dst for _, dst in AREA_FIELDS]
-    current = cdc.apply_changes(area_changes(binlog), "area_key", CHANGE_ORDER, columns,
-                                base=area_base(area_cells))
+    current = cdc.apply_changes(changes, "area_key", CHANGE_ORDER, columns, base=area_base(area_cells))
     return current.select(*columns)
 
 
+def area_store(area_cells: DataFrame, binlog: DataFrame) -> DataFrame:
+    """Stored area cells overlaid by the change log's area changes."""
+    return changed_areas(area_cells, area_changes(binlog))
+
+
 def area_store_from_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The area store brought up to date with the change log."""
     return area_store(read_table(spark, tables_dir, "area_cells", spread=False),
@@ -159,9 +163,13 @@ def area_nodes(areas: DataFrame) -> DataFrame:
                    & F.col("name").isNotNull()))
 
 
+def area_dimension_from(area_cells: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per area with its city and province, after the area changes."""
+    return flatten_three_levels(area_nodes(changed_areas(area_cells, changes)))
+
+
 def area_dimension_of(area_cells: DataFrame, binlog: DataFrame) -> DataFrame:
-    nodes = area_nodes(area_store(area_cells, binlog))
-    return flatten_three_levels(nodes)
+    return area_dimension_from(area_cells, area_changes(binlog))
 
 
 def area_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

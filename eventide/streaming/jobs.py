@@ -1,4 +1,4 @@
-"""Streaming forms of the jobs: the same parsers and aggregates, run incrementally.
+"""Daily page views and visitors per report as a stream, with Spark's own state.
 
 Each function takes a streaming DataFrame with the topic-record columns
 (``topic, src_partition, src_offset, src_ts, value``) - from Kafka via
@@ -11,20 +11,15 @@ after a restart from the checkpoint changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions import localtime as lt
 from eventide.operators.rows import keep_rows
 from eventide.plans.clickstream import GROUP, parse_beacons
-from eventide.plans.warehouse import (CHANGE_ORDER, ORDER_FIELDS, area_dimension_of,
-                                      city_totals, order_changes)
-from eventide.session import checkpoint_dir
 from eventide.sinks.keyed_table import KeyedTable
-from eventide.sources.topics import RECORD_KEY, read_dump_stream, read_table
+from eventide.sources.topics import RECORD_KEY
 
 # The log day starts at local midnight, 16:00 UTC for UTC+8.
 LOCAL_DAY_START = "16 hours"
@@ -41,10 +36,6 @@ def _start(df: DataFrame, process, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-# ---------------------------------------------------------------------------
-# Daily report PV and UV
-# ---------------------------------------------------------------------------
-
 def daily_report_stream(records: DataFrame, late_delay: str = "12 hours") -> DataFrame:
     """Streaming daily PV, exact UV and first URL per report (``update`` output mode).
 
@@ -77,88 +68,3 @@ def start_daily_report(records: DataFrame, table_root: str, checkpoint: str,
 
     return _start(daily_report_stream(records), process, checkpoint, available_now, every,
                   output_mode="update")
-
-
-# ---------------------------------------------------------------------------
-# City order totals
-# ---------------------------------------------------------------------------
-
-ORDER_COLUMNS = [dst for _, dst in ORDER_FIELDS]
-
-
-def start_city_totals(records: DataFrame, dimension: DataFrame, work_dir: str,
-                      checkpoint: str, available_now: bool = False,
-                      every: str = "5 seconds") -> StreamingQuery:
-    """Apply each micro-batch of order changes to the order store, then upsert city totals.
-
-    Totals are recomputed only for the cities a batch touched: the cities of
-    the changed orders' new rows and of their stored rows before the batch.
-    Cities left without a joined order are deleted from the result table.
-    """
-    spark = records.sparkSession
-    orders = KeyedTable(spark, f"{work_dir}/orders", ["order_id"], "seq")
-    # City totals are one row per city: a few buckets keep each rewrite small.
-    result = KeyedTable(spark, f"{work_dir}/city_totals", ["city", "province"], "_version",
-                        buckets=8)
-    dim = dimension.select("area_id", "city", "province")
-
-    def area_of(df: DataFrame) -> DataFrame:
-        return df.select(F.regexp_replace("area_id", r"^[\x00-\x20]+|[\x00-\x20]+$", "")
-                         .try_cast("bigint").alias("area_id"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        changes = order_changes(batch).select(
-            "order_id", F.struct(*CHANGE_ORDER).alias("seq"), "op",
-            *[c for c in ORDER_COLUMNS if c != "order_id"])
-        changes = changes.withColumn("_deleted", F.col("op") == "DELETE").drop("op").cache()
-        # A batch that is replayed after its orders were stored still owes its totals, so the
-        # rows before it are read as of the version before.
-        before = orders.read(before=batch_id)
-        touched_areas = area_of(changes)
-        if before is not None:
-            touched_areas = touched_areas.unionByName(
-                area_of(before.join(changes.select("order_id").distinct(), "order_id")))
-        cities = touched_areas.join(dim, "area_id").select("city", "province").distinct()
-        orders.apply(changes, batch_id)
-        current = orders.read()
-        fresh = city_totals(current, dim.join(cities, ["city", "province"], "left_semi"))
-        upserts = fresh.select("city", "province", "order_money", "order_count",
-                               F.lit(False).alias("_deleted"))
-        gone = (cities.join(fresh, ["city", "province"], "left_anti")
-                .select("city", "province",
-                        F.lit(None).cast("decimal(28,2)").alias("order_money"),
-                        F.lit(None).cast("bigint").alias("order_count"),
-                        F.lit(True).alias("_deleted")))
-        rows = upserts.unionByName(gone).withColumn("_version", F.lit(batch_id))
-        result.apply(rows, batch_id)
-        changes.unpersist()
-
-    return _start(records, process, checkpoint, available_now, every)
-
-
-def city_order_totals_stream(spark: SparkSession, tables_dir: str,
-                             work_dir: str | None = None) -> DataFrame:
-    """Replay the change log as a stream into the city totals table and read the result.
-
-    The run uses a fresh folder under the session's shared checkpoint folder
-    unless ``work_dir`` is given; a restarted run with the same folder resumes
-    from its checkpoint without applying a change twice.
-    """
-    if work_dir is None:
-        base = checkpoint_dir(spark)
-        if not base:
-            raise ValueError("set spark.checkpoint.dir to a shared folder, or pass work_dir")
-        work_dir = f"{base.rstrip('/')}/city_order_totals_stream-{uuid.uuid4().hex}"
-    binlog = read_table(spark, tables_dir, "binlog")
-    dimension = area_dimension_of(read_table(spark, tables_dir, "area_cells", spread=False), binlog)
-    dimension = dimension.cache()
-    stream = read_dump_stream(spark, tables_dir, "binlog")
-    query = start_city_totals(stream, dimension, work_dir, f"{work_dir}/_checkpoint",
-                              available_now=True)
-    query.awaitTermination()
-    totals = KeyedTable(spark, f"{work_dir}/city_totals", ["city", "province"],
-                        "_version", buckets=8).read()
-    if totals is None:
-        return spark.createDataFrame([], "city STRING, province STRING, "
-                                         "order_money DECIMAL(28,2), order_count BIGINT")
-    return totals.select("city", "province", "order_money", "order_count")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
-from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -14,9 +14,11 @@ from compare import spark_rows
 from eventide.plans.counters import activity_counters
 from eventide.plans.leads import lead_first_visit_routing
 from eventide.plans.logins import login_fail_warnings
+from eventide.plans.warehouse import city_order_totals
 from eventide.sinks.batch_table import BatchTable
 from eventide.sources.topics import ARRIVAL_ORDER, POSITION_KEY
 from eventide.streaming.activity_counters import ActivityCounters
+from eventide.streaming.city_totals import CityTotals
 from eventide.streaming.lead_routing import LeadRouting
 from eventide.streaming.login_warnings import LoginWarnings, login_fail_warnings_stream
 
@@ -57,12 +59,14 @@ def run_in_batches(job, records, order, cuts, monkeypatch):
     (LoginWarnings, "login_log", login_fail_warnings, ARRIVAL_ORDER, (0.2, 0.201, 0.7)),
     (LeadRouting, "view_log", lead_first_visit_routing, ARRIVAL_ORDER, (0.3, 0.31)),
     (ActivityCounters, "binlog", activity_counters, POSITION_KEY, (0.4, 0.75)),
+    (CityTotals, "binlog", city_order_totals, ARRIVAL_ORDER, (0.3, 0.6)),
 ])
 def test_live_results_equal_the_batch_job(spark, data_root, tmp_path, monkeypatch, make, table, batch_job,
                                           order, cuts):
     tables = os.path.join(data_root, "sf0.001")
-    read = partial(spark.read.parquet, os.path.join(tables, "duty_roster.parquet"))
-    given = {"roster": read} if make is ActivityCounters else {}
+    read = lambda name: spark.read.parquet(os.path.join(tables, f"{name}.parquet"))
+    given = {ActivityCounters: {"roster": lambda: read("duty_roster")},
+             CityTotals: {"area_cells": read("area_cells")}}.get(make, {})
     records = spark.read.parquet(os.path.join(tables, f"{table}.parquet"))
     got = run_in_batches(lambda: make(spark, str(tmp_path), **given), records, order, cuts, monkeypatch)
     expected = batch_job(spark, tables)
@@ -121,6 +125,27 @@ def test_the_floor_acts_on_every_delta_of_a_batch(spark, tmp_path):
     assert job.live.read().count() == 0 and job.result().count() == 2
 
 
+def test_an_area_that_moves_takes_its_orders_along(spark, tmp_path):
+    # Made up: provinces P and Q, city C below P, district 3 below C; then C moves below Q.
+    areas = [(1, 0, "P"), (4, 0, "Q"), (2, 1, "C"), (3, 2, "D")]
+    cells = spark.createDataFrame([(str(i), "info", name, str(value), START) for i, pid, text in areas
+                                   for name, value in (("id", i), ("pid", pid), ("name", text))],
+                                  "row_key string, family string, qualifier string, value string, cell_ts timestamp")
+
+    def change(offset, table, kind, row):
+        value = {"database": "shop", "table": table, "type": kind, "data": [row], "old": None}
+        return spark.createDataFrame([("t", 0, offset, START, json.dumps(value))], RECORD)
+
+    job = CityTotals(spark, str(tmp_path), cells)
+    job.process(change(0, "trade_orders", "INSERT", {"orderId": "7", "totalMoney": "5.50", "areaId": "3"}), 0)
+    assert [tuple(r)[:2] for r in job.result().collect()] == [("C", "P")]
+    job.process(change(1, "area", "UPDATE", {"id": "2", "pid": "4", "name": "C"}), 1)
+    assert [(r.city, r.province, float(r.order_money), r.order_count) for r in job.result().collect()] == [
+        ("C", "Q", 5.5, 1)]
+    job.process(change(2, "trade_orders", "DELETE", {"orderId": "7", "totalMoney": "5.50", "areaId": "3"}), 2)
+    assert job.result().count() == 0
+
+
 def test_a_stream_goes_on_in_its_folder(spark, data_root, tmp_path):
     tables, inputs = os.path.join(data_root, "sf0.001"), f"{tmp_path}/in"
     records = spark.read.parquet(os.path.join(tables, "login_log.parquet"))

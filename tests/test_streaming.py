@@ -1,19 +1,16 @@
-"""Streaming forms equal the batch jobs, also across a restart from the checkpoint."""
+"""The daily report stream equals the batch job."""
 
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import time
 
-import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from eventide.plans import clickstream, warehouse
+from eventide.plans import clickstream
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sources.topics import read_dump_stream
 from eventide.streaming import jobs
@@ -34,57 +31,6 @@ def _split_dump(spark, tables_dir, name, parts, folder):
     return target
 
 
-def test_city_totals_stream_equals_batch_across_restart(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
-    work = tempfile.mkdtemp(prefix="city-stream-")
-    inputs = os.path.join(work, "inputs")
-    _split_dump(spark, tables, "binlog", 3, inputs)
-    for name in ("area_cells",):
-        shutil.copy(os.path.join(tables, f"{name}.parquet"), os.path.join(inputs, f"{name}.parquet"))
-    binlog = spark.read.parquet(os.path.join(inputs, "binlog.parquet"))
-    dimension = warehouse.area_dimension_of(spark.read.parquet(os.path.join(inputs, "area_cells.parquet")),
-                                            binlog).cache()
-    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    first = jobs.start_city_totals(read_dump_stream(spark, inputs, "binlog", 1), dimension, out,
-                                   checkpoint, available_now=True)
-    first.awaitTermination()
-    # A restart from the same checkpoint finds nothing new and changes nothing.
-    again = jobs.start_city_totals(read_dump_stream(spark, inputs, "binlog", 1), dimension, out,
-                                   checkpoint, available_now=True)
-    again.awaitTermination()
-    got = KeyedTable(spark, os.path.join(out, "city_totals"), ["city", "province"], "_version").read()
-    expected = warehouse.city_order_totals(spark, inputs)
-    assert spark_rows(got.select(*expected.columns))[1] == spark_rows(expected)[1]
-
-
-def test_city_totals_survive_a_stop_between_orders_and_totals(spark, data_root, monkeypatch):
-    tables = os.path.join(data_root, "sf0.001")
-    work = tempfile.mkdtemp(prefix="city-stop-")
-    dimension = warehouse.area_dimension_of(
-        spark.read.parquet(os.path.join(tables, "area_cells.parquet")),
-        spark.read.parquet(os.path.join(tables, "binlog.parquet"))).cache()
-
-    def run():
-        return jobs.start_city_totals(read_dump_stream(spark, tables, "binlog"), dimension, work,
-                                      os.path.join(work, "checkpoint"), available_now=True)
-
-    apply = KeyedTable.apply
-
-    def stop_at_totals(table, *args, **named):
-        if table.root.endswith("city_totals"):
-            raise RuntimeError("stopped")
-        return apply(table, *args, **named)
-
-    with monkeypatch.context() as stopped:
-        stopped.setattr(KeyedTable, "apply", stop_at_totals)
-        with pytest.raises(StreamingQueryException):
-            run().awaitTermination()
-    run().awaitTermination()
-    got = KeyedTable(spark, os.path.join(work, "city_totals"), ["city", "province"], "_version").read()
-    expected = warehouse.city_order_totals(spark, tables)
-    assert spark_rows(got.select(*expected.columns))[1] == spark_rows(expected)[1]
-
-
 def test_daily_report_stream_equals_batch(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     work = tempfile.mkdtemp(prefix="report-stream-")
