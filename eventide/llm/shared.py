@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,10 +20,12 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that driver and executors share, from ``spark.checkpoint.dir``.
 
-    Only a session that names none (a local run) gets a temporary folder.
+    Only a local session may name none; it gets a temporary folder.
     """
     path = checkpoint_dir(spark)
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="eventide-shared-")
         spark.sparkContext.setCheckpointDir(path)
     return path
