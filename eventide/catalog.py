@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans import (clickstream, counters, leads, logins, quarantine, scorecard, views,
                             warehouse, words)
-from eventide.streaming import activity_counters, city_totals, lead_routing, login_warnings
+from eventide.streaming import (activity_counters, city_totals, lead_routing, login_warnings,
+                                phone_views)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -59,6 +60,8 @@ JOBS: dict[str, Job] = {
     "login_fail_warnings_stream": login_warnings.login_fail_warnings_stream,
     "lead_first_visit_routing_stream": lead_routing.lead_first_visit_routing_stream,
     "activity_counters_stream": activity_counters.activity_counters_stream,
+    "sliding_count_window_stream": phone_views.sliding_count_window_stream,
+    "recently_viewed_listings": phone_views.recently_viewed_listings,
     "score_change_table": warehouse.score_change_table,
     "memo_tag_deltas": warehouse.memo_tag_deltas,
     # counters

@@ -54,6 +54,8 @@ USES = {
     "city_order_totals_stream": ["city_order_totals"],
     "login_fail_warnings_stream": ["login_fail_warnings"],
     "lead_first_visit_routing_stream": ["lead_first_visit_routing"],
+    "sliding_count_window_stream": ["sliding_count_window"],
+    "recently_viewed_listings": ["parsed_views"],
     "activity_counters_stream": ["activity_counters"],
     "score_change_table": ["envelopes"],
     "memo_deltas": ["envelopes"],

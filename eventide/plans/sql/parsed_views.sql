@@ -2,6 +2,7 @@
 -- for the shipper topic the JSON string in its envelope's message; must be one JSON object.
 SELECT topic, src_partition, src_offset, src_ts,
        json_extract_string(v, '$.phone') AS phone,
+       json_extract_string(v, '$.fhId') AS listing_id,
        json_extract_string(v, '$.cityName') AS city_name,
        json_extract_string(v, '$.viewTime') AS view_time,
        TRY_CAST(trim(json_extract_string(v, '$.price')) AS DECIMAL(18,2)) AS price_value,

@@ -14,6 +14,7 @@ from compare import spark_rows
 from eventide.plans.counters import activity_counters
 from eventide.plans.leads import lead_first_visit_routing
 from eventide.plans.logins import login_fail_warnings
+from eventide.plans.views import sliding_count_window
 from eventide.plans.warehouse import city_order_totals
 from eventide.sinks.batch_table import BatchTable
 from eventide.sources.topics import ARRIVAL_ORDER, POSITION_KEY
@@ -21,6 +22,7 @@ from eventide.streaming.activity_counters import ActivityCounters
 from eventide.streaming.city_totals import CityTotals
 from eventide.streaming.lead_routing import LeadRouting
 from eventide.streaming.login_warnings import LoginWarnings, login_fail_warnings_stream
+from eventide.streaming.phone_views import CountWindows, RecentListings, recently_viewed_listings
 
 RECORD = "topic string, src_partition int, src_offset long, src_ts timestamp, value string"
 START = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -59,6 +61,8 @@ def run_in_batches(job, records, order, cuts, monkeypatch):
     (LoginWarnings, "login_log", login_fail_warnings, ARRIVAL_ORDER, (0.2, 0.201, 0.7)),
     (LeadRouting, "view_log", lead_first_visit_routing, ARRIVAL_ORDER, (0.3, 0.31)),
     (ActivityCounters, "binlog", activity_counters, POSITION_KEY, (0.4, 0.75)),
+    (CountWindows, "view_log", sliding_count_window, ARRIVAL_ORDER, (0.3,)),
+    (RecentListings, "view_log", recently_viewed_listings, ARRIVAL_ORDER, (0.3,)),
     (CityTotals, "binlog", city_order_totals, ARRIVAL_ORDER, (0.3, 0.6)),
 ])
 def test_live_results_equal_the_batch_job(spark, data_root, tmp_path, monkeypatch, make, table, batch_job,
