@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from eventide.functions import localtime as lt
 from eventide.functions.jsontext import is_json_object, string_field
 from eventide.functions.text import has_non_space
-from eventide.operators.rows import keep_rows
 from eventide.operators.state import first_per_group, first_seen_ttl, materialize
 from eventide.plans.views import ENVELOPE_TOPIC
 from eventide.sources.topics import ARRIVAL_ORDER, read_table
@@ -67,37 +66,42 @@ def lead_first_visit_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed.select(*POSITION, "phone", "route")
 
 
-def route_daily_first_visits(view_log: DataFrame, doc_prefix: str = f"{ENVELOPE_TOPIC}-"
-                             ) -> DataFrame:
-    """Route every shipped (envelope) view record; a phone passes once per local day.
-
-    The first clean record of a (phone, local day of processing time) passes;
-    the pick is a partial aggregate joined back on the record position, so a
-    hot phone never gathers in one task. Public rows get a document id built
-    from the source position, so re-indexing a replay overwrites.
-    """
+def parse_shipped_views(view_log: DataFrame) -> DataFrame:
+    """``phone``, ``worker_id`` and local ``day`` of every shipped view record, once each."""
     message = string_field(F.col("value"), "message")
     views = view_log.where(F.col("topic") == ENVELOPE_TOPIC).select(
         *ARRIVAL_ORDER, F.when(is_json_object(message), message).alias("message"))
-    parsed = views.select(
+    return views.select(
         *ARRIVAL_ORDER, F.get_json_object("message", "$.phone").alias("phone"),
         F.get_json_object("message", "$.workerId").alias("worker_id"),
         lt.local_date("src_ts").alias("day")).distinct()
-    firsts = first_per_group(keep_rows(parsed, F.col("phone").isNotNull()), ["phone", "day"],
-                             list(ARRIVAL_ORDER), list(POSITION))
-    marks = firsts.select(*POSITION, F.lit(True).alias("_passed"))
-    routed = parsed.join(marks, list(POSITION), "left")
-    route = (F.when(F.col("phone").isNull(), F.lit("dirty"))
-             .when(F.col("_passed").isNull(), F.lit("repeat"))
-             .otherwise(owner_route(F.col("worker_id"))))
-    doc_id = F.when(route == "public",
+
+
+def first_of_day(views: DataFrame) -> DataFrame:
+    """The first view of every phone and local day of processing time.
+
+    A partial aggregate, so a hot phone never gathers in one task.
+    """
+    return first_per_group(views.where("phone IS NOT NULL"), ["phone", "day"], list(ARRIVAL_ORDER),
+                           list(POSITION))
+
+
+def route_shipped_views(views: DataFrame, passed: DataFrame, doc_prefix: str = f"{ENVELOPE_TOPIC}-"
+                        ) -> DataFrame:
+    """``route`` of every shipped view, given the positions of those that passed.
+
+    Public rows get a document id built from the source position, so re-indexing a replay
+    overwrites.
+    """
+    doc_id = F.when(F.col("route") == "public",
                     F.concat(F.lit(doc_prefix), F.col("src_partition").cast("string"),
                              F.lit("-"), F.col("src_offset").cast("string")))
-    return routed.select(*POSITION, "phone", "day", route.alias("route"),
+    routed = route_views(views, passed)
+    return routed.select(*POSITION, "phone", lt.local_date("src_ts").alias("day"), "route",
                          doc_id.alias("doc_id"))
 
 
 def lead_daily_public_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route shipped listing views by first visit of the day and owner; public ones get doc ids."""
-    routed = route_daily_first_visits(read_table(spark, tables_dir, "view_log"))
-    return routed.select(*POSITION, "phone", "day", "route", "doc_id")
+    views = parse_shipped_views(read_table(spark, tables_dir, "view_log"))
+    return route_shipped_views(views, first_of_day(views))

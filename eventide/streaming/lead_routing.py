@@ -12,9 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import localtime as lt
+from eventide.functions.jsontext import string_field
 from eventide.operators.state import first_seen_ttl, materialize
-from eventide.plans.leads import POSITION, VIEW_TOPIC, parse_views, route_views
+from eventide.plans.leads import (POSITION, VIEW_TOPIC, first_of_day, parse_shipped_views, parse_views,
+                                  route_shipped_views, route_views)
+from eventide.plans.views import ENVELOPE_TOPIC
 from eventide.sinks.batch_table import BatchTable
+from eventide.sinks.documents import DocumentIndex
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.streaming.batches import job_folder, offsets_after, replay, unseen
 
@@ -81,3 +86,34 @@ def lead_first_visit_routing_stream(spark: SparkSession, tables_dir: str, work_d
     job = LeadRouting(spark, folder)
     replay(spark, tables_dir, "view_log", job.process, folder, files_per_batch)
     return job.result()
+
+
+class DailyLeads:
+    """Indexes each phone's first shipped view of a local day, if it is public, as a document.
+
+    ``seen`` keeps a phone until the day is over; ``routes`` has the route of every record.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, index: DocumentIndex):
+        self.index = index
+        self.seen = KeyedTable(spark, f"{folder}/seen", ["phone", "day"], "batch", expires="until")
+        self.routes = BatchTable(spark, f"{folder}/routes")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.routes.head(before=batch_id)
+        offsets = before.info["offsets"] if before else {}
+        new = unseen(batch.where(F.col("topic") == ENVELOPE_TOPIC), offsets)
+        views = materialize(parse_shipped_views(new))
+        passed = first_of_day(views)
+        seen = self.seen.read(before=batch_id, keys=passed)
+        if seen is not None:
+            passed = passed.join(seen, ["phone", "day"], "left_anti")
+        passed = materialize(passed)
+        routed = materialize(route_shipped_views(views, passed))
+        self.seen.apply(passed.select("phone", "day", lt.local_day_start(F.date_add("day", 1)).alias("until"),
+                                      F.lit(batch_id).alias("batch")), batch_id,
+                        clock=views.agg(F.max("src_ts")).first()[0])
+        messages = new.select(*POSITION, string_field(F.col("value"), "message").alias("document"))
+        self.index.append(messages.join(routed.where("route = 'public'"), list(POSITION)).select(
+            "doc_id", "document").distinct(), batch_id)
+        self.routes.append(routed, batch_id, {"offsets": offsets_after(batch, offsets)})
