@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import (clickstream, counters, leads, logins, quarantine, scorecard, views,
-                            warehouse, words)
+from eventide.plans import (audit, clickstream, communities, counters, delays, leads, logins,
+                            quarantine, scorecard, views, warehouse, words)
 from eventide.streaming import (activity_counters, city_totals, lead_routing, login_warnings,
                                 phone_views)
 
@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "visitor_key_store": clickstream.visitor_key_store,
     "channel_daily_visitors": clickstream.channel_daily_visitors,
     "web_sessions": clickstream.web_sessions,
+    "visitor_retention": clickstream.visitor_retention,
     # logins
     "login_fail_warnings": logins.login_fail_warnings,
     "login_double_fail": logins.login_double_fail,
@@ -73,4 +74,9 @@ JOBS: dict[str, Job] = {
     "line_token_totals": words.line_token_totals,
     "topic_quarantine": quarantine.topic_quarantine,
     "worker_daily_scorecard": scorecard.worker_daily_scorecard,
+    "worker_busy_time": scorecard.worker_busy_time,
+    "community_price_index": communities.community_price_index,
+    "similar_communities": communities.similar_communities,
+    "topic_delay_daily": delays.topic_delay_daily,
+    "change_log_audit": audit.change_log_audit,
 }

@@ -22,14 +22,15 @@ ENVELOPE_SCHEMA = ("data ARRAY<MAP<STRING, STRING>>, old ARRAY<MAP<STRING, STRIN
 CHANGE_OPS = ("INSERT", "UPDATE", "DELETE")
 
 
-def parse_envelopes(records: DataFrame) -> DataFrame:
+def parse_envelopes(records: DataFrame, *fields: str) -> DataFrame:
     """Parse topic records into envelope columns; ``is_envelope`` marks JSON objects.
 
-    Adds ``env`` (the parsed struct, null when the value is not a JSON object).
+    Adds ``env`` (the parsed struct, null when the value is not a JSON object). ``fields``
+    declares further fields to read, such as ``pkNames ARRAY<STRING>``.
     """
+    schema = ", ".join([ENVELOPE_SCHEMA, *fields])
     return (records.withColumn("is_envelope", is_json_object(F.col("value")))
-            .withColumn("env", F.when(F.col("is_envelope"),
-                                      F.from_json("value", ENVELOPE_SCHEMA))))
+            .withColumn("env", F.when(F.col("is_envelope"), F.from_json("value", schema))))
 
 
 def envelope_quarantine(records: DataFrame) -> DataFrame:
@@ -37,6 +38,12 @@ def envelope_quarantine(records: DataFrame) -> DataFrame:
     return keep_rows(records, ~is_json_object(F.col("value")))
 
 
+def is_data_change() -> Column:
+    """Predicate: the envelope inserts, updates or deletes rows (case ignored) and is not DDL."""
+    not_ddl = F.coalesce(F.lower(F.col("env.isDdl")) != "true", F.lit(True))
+    return not_ddl & F.upper(F.col("env.type")).isin(*CHANGE_OPS)
+
+
 def for_table(envelopes: DataFrame, database: str, table: str, ignore_case: bool = True
               ) -> Column:
     """Predicate: the envelope comes from ``database.table`` and is not DDL."""

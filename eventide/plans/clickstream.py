@@ -372,16 +372,45 @@ def visitor_key_store(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("hits")))
 
 
+def dated_visits(access_log: DataFrame) -> DataFrame:
+    """Hits with a visitor key and a readable time, with their local day."""
+    dated = derive_visitor_keys(access_log).withColumn(
+        "day", lt.local_date(lt.parse_local(F.col("time_field"))))
+    return keep_rows(dated, F.col("day").isNotNull())
+
+
 def channel_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits and distinct visitor keys per local day and channel."""
-    keys = derive_visitor_keys(read_table(spark, tables_dir, "access_log"))
-    dated = keys.withColumn("day", lt.local_date(lt.parse_local(F.col("time_field"))))
-    return (keep_rows(dated, F.col("day").isNotNull())
+    return (dated_visits(read_table(spark, tables_dir, "access_log"))
             .groupBy("day", "channel")
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.count_distinct("visitor_key").alias("visitors")))
 
 
+def retention(visits: DataFrame) -> DataFrame:
+    """Of the visitors whose first day was ``cohort_day``, how many came again ``days_later``.
+
+    A visitor's days are reduced in each task before the shuffle, and a visitor has at most
+    one for each day of the log.
+    """
+    days = visits.groupBy("channel", "visitor_key").agg(F.collect_set("day").alias("days"))
+    active = days.select("channel", F.array_min("days").alias("cohort_day"),
+                         F.explode("days").alias("day"))
+    later = (active.groupBy("channel", "cohort_day",
+                            F.date_diff("day", "cohort_day").alias("days_later"))
+             .agg(F.count(F.lit(1)).alias("visitors")))
+    # Every visitor of a cohort is active on its first day.
+    size = F.max("visitors").over(Window.partitionBy("channel", "cohort_day"))
+    return (later.withColumn("cohort_size", size)
+            .select("channel", "cohort_day", "days_later", "cohort_size", "visitors",
+                    (F.col("visitors") / F.col("cohort_size")).alias("retention")))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each channel's new visitors of a day who return on each later day."""
+    return retention(dated_visits(read_table(spark, tables_dir, "access_log")))
+
+
 def web_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits to the web pages: hits of one user and session id, with entry and exit page."""
     keys = derive_visitor_keys(read_table(spark, tables_dir, "access_log"),

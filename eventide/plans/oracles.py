@@ -22,6 +22,12 @@ USES = {
     "visitor_key_store": ["visitor_keys"],
     "channel_daily_visitors": ["visitor_keys"],
     "web_sessions": ["visitor_keys"],
+    "visitor_retention": ["visitor_keys"],
+    "topic_delay_daily": ["envelopes", "parsed_views", "good_logins"],
+    "community_price_index": ["parsed_views"],
+    "similar_communities": ["parsed_views"],
+    "change_log_audit": ["envelopes"],
+    "worker_busy_time": ["envelopes"],
     "on_time_logins": ["good_logins"],
     "login_fail_warnings": ["on_time_logins"],
     "login_double_fail": ["on_time_logins"],

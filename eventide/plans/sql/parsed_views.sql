@@ -4,6 +4,8 @@ SELECT topic, src_partition, src_offset, src_ts,
        json_extract_string(v, '$.phone') AS phone,
        json_extract_string(v, '$.fhId') AS listing_id,
        json_extract_string(v, '$.cityName') AS city_name,
+       json_extract_string(v, '$.comName') AS community,
+       json_extract_string(v, '$.rentSellType') AS rent_sell_type,
        json_extract_string(v, '$.viewTime') AS view_time,
        TRY_CAST(trim(json_extract_string(v, '$.price')) AS DECIMAL(18,2)) AS price_value,
        CASE WHEN regexp_full_match(json_extract_string(v, '$.actionType'), '[+-]?[0-9]+')
