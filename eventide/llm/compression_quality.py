@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.shared import read_table, remainder, sample_classes
@@ -142,8 +142,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 150
     return fit_quality(texts, share)
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """Add ``quality_score`` for the whole text; null and empty texts score alike.
+def quality_of(text: str, model: QualityModel | None) -> Column:
+    """Score of a text column, whole texts; null and empty texts score alike.
 
     Without a model every text scores 0.5.
     """
@@ -151,7 +151,12 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(text) if model else 0.5 for text in texts], dtype=float)
 
-    return docs.withColumn("quality_score", score("text"))
+    return score(text)
+
+
+def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """Add ``quality_score``, see :func:`quality_of`; it replaces a column of that name."""
+    return docs.withColumn("quality_score", quality_of("text", model))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

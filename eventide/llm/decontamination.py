@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.shared import read_table, stored
-from eventide.llm.textblocks import mix, shingle_hashes, text_blocks
+from eventide.llm.textblocks import mix, shingle_hashes, text_blocks, word_hashes
 
 MISS_CHANCE = 1e-9
 # Items are sent to the tasks in groups of at most about so many shingles (8 bytes each).
@@ -98,52 +98,67 @@ class ItemSketches:
         return found
 
 
-def item_groups(items: DataFrame, words: int) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
-    """Ids and shingle sets of all items with words, in groups small enough to send to every task."""
+def item_groups(items: DataFrame, words: int
+                ) -> Iterator[tuple[int, list[int | None], list[np.ndarray]]]:
+    """Ids and shingle sets of all items with words, in groups small enough to send to every task.
+
+    The first value is the number of words in each of a group's shingles: ``words``, or the
+    items' own number of words if they have fewer.
+    """
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            shingles, bounds = shingle_hashes(data, offsets, words)
-            sets = [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
+            runs = np.clip(np.diff(word_hashes(data, offsets)[1]), 1, words)
+            found = {run: shingle_hashes(data, offsets, run) for run in np.unique(runs).tolist()}
+            sets = [np.unique(found[run][0][slice(*found[run][1][row:row + 2])])
+                    for row, run in enumerate(runs.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("item_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["item_id", "size", "shingles"])
+                [rows.column("item_id"), pa.array(runs, pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["item_id", "run", "size", "shingles"])
 
     sets = stored(items.select(F.col("item_id").cast("long"), "text")
-                  .mapInArrow(shingle, "item_id long, size long, shingles binary")
+                  .mapInArrow(shingle, "item_id long, run long, size long, shingles binary")
                   .where("size > 0").distinct())
-    groups = -(-(sets.agg(F.sum("size")).first()[0] or 0) // GROUP_SHINGLES)
-    for group in range(groups):
-        rows = sets.where(F.pmod(F.xxhash64("shingles"), F.lit(groups)) == group).collect()
-        yield [row.item_id for row in rows], [np.frombuffer(row.shingles, np.uint64) for row in rows]
+    for run, size in sets.groupBy("run").agg(F.sum("size")).collect():
+        groups = -(-size // GROUP_SHINGLES)
+        for group in range(groups):
+            rows = sets.where((F.col("run") == run)
+                              & (F.pmod(F.xxhash64("shingles"), F.lit(groups)) == group)).collect()
+            yield run, [row.item_id for row in rows], [np.frombuffer(row.shingles, np.uint64) for row in rows]
 
 
-def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
-                    words: int = 5) -> DataFrame:
-    """Add ``contained``: the items of which a document holds at least ``threshold``.
-
-    An item's shingles are its distinct runs of ``words`` words, or all its words if
-    it has fewer; items without words are never found. ``contained`` lists ``item_id,
-    n_shared, n_shingles``; it is empty for texts that are null or empty.
-    """
-    def search(sketches: ItemSketches) -> Column:
+def items_within(items: DataFrame, threshold: float = 0.8, words: int = 5) -> Column:
+    """The items of which the column ``text`` holds at least ``threshold``, as an array."""
+    def search(run: int, sketches: ItemSketches) -> Column:
         @F.arrow_udf(FOUND)
         def find(texts: pa.Array) -> pa.Array:
             found = []
             for _, data, offsets in text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
-                found += sketches.search(*shingle_hashes(data, offsets, words))
+                found += sketches.search(*shingle_hashes(data, offsets, run))
             kind = pa.struct([(name, pa.int64()) for name in ("item_id", "n_shared", "n_shingles")])
             return pa.array([[dict(zip(("item_id", "n_shared", "n_shingles"), hit)) for hit in hits]
                              for hits in found], pa.list_(kind))
         return find("text")
 
-    parts = [search(ItemSketches.of(ids, sets, threshold)) for ids, sets in item_groups(items, words)]
-    return docs.withColumn("contained", F.concat(*parts) if parts else F.array().cast(FOUND))
+    parts = [search(run, ItemSketches.of(ids, sets, threshold)) for run, ids, sets in item_groups(items, words)]
+    return F.concat(*parts) if parts else F.array().cast(FOUND)
+
+
+def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
+                    words: int = 5) -> DataFrame:
+    """Add ``contained``: the items of which a document holds at least ``threshold``.
+
+    An item's shingles are its distinct runs of ``words`` words. An item of fewer words is one
+    run, found wherever a document has these words in a row; items without words are never
+    found. ``contained`` lists ``item_id, n_shared, n_shingles``; it is empty for texts that are
+    null or empty, and replaces a column of that name.
+    """
+    return docs.withColumn("contained", items_within(items, threshold, words))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no test item, unchanged."""
-    return contained_items(docs, items).where(F.size("contained") == 0).select(
-        *[c for c in docs.columns])
+    return docs.where(F.size(items_within(items)) == 0)
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
