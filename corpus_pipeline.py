@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.compression_quality import score_quality, train_quality_model
+from eventide.llm.compression_quality import quality_of, train_quality_model
 from eventide.llm.decontamination import drop_contaminated
 from eventide.llm.line_dedup import drop_repeated_lines
 from eventide.llm.minhash_dedup import near_duplicates
@@ -22,8 +22,7 @@ LEAST_QUALITY = 0.3
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the classifier, trained on all labels, gives a fair chance to be good."""
     model = train_quality_model(docs, read_table(spark, tables, "labels"))
-    return score_quality(docs, model).where(F.col("quality_score") >= LEAST_QUALITY).select(
-        *docs.columns)
+    return docs.where(quality_of("text", model) >= LEAST_QUALITY)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
