@@ -138,7 +138,8 @@ def items_within(items: DataFrame, threshold: float = 0.8, words: int = 5) -> Co
             kind = pa.struct([(name, pa.int64()) for name in ("item_id", "n_shared", "n_shingles")])
             return pa.array([[dict(zip(("item_id", "n_shared", "n_shingles"), hit)) for hit in hits]
                              for hits in found], pa.list_(kind))
-        return find("text")
+        # Else a filter on what is found would be pushed down with a copy of the search.
+        return find.asNondeterministic()("text")
 
     parts = [search(run, ItemSketches.of(ids, sets, threshold)) for run, ids, sets in item_groups(items, words)]
     return F.concat(*parts) if parts else F.array().cast(FOUND)
