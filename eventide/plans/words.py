@@ -17,6 +17,11 @@ from eventide.sources.topics import read_table
 
 TOKEN_ORDER = ("doc_id", "line_no", "token_pos")
 
+# A line is repeated for each of its tokens. Parquet stores a repeated value once as long as
+# the different values of a file's column stay below 1 MB, and in full for every row after that.
+TEXT_BYTES_PER_PARTITION = 768 * 1024
+MOST_PARTITIONS = 20_000  # more would strain a shuffle; partitions of larger tables grow instead
+
 
 def lines_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per line: ``doc_id``, 0-based ``line_no`` and ``line``."""
@@ -65,26 +70,35 @@ def word_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         *TOKEN_ORDER, "word", "running_count")
 
 
-def line_totals(lines: DataFrame, docs_per_bucket: int = 1024) -> DataFrame:
+def result_partitions(docs: DataFrame, text_col: str = "text") -> int:
+    """How many partitions the rows of :func:`line_totals` need, by the bytes of the texts."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return min(max(1, -(-size // TEXT_BYTES_PER_PARTITION)), MOST_PARTITIONS)
+
+
+def line_totals(lines: DataFrame, partitions: int, docs_per_bucket: int = 1024) -> DataFrame:
     """Running totals keyed by whole line text, one per token, in token order.
 
     All tokens of a line are adjacent in token order, so the total at token
     ``k`` of a line is the number of tokens of equal lines earlier in the
     order plus ``k + 1``. The shuffles run on one narrow row per line, keyed
-    by a SHA-256 digest of the text, and the tokens (each repeating its
+    by half a SHA-256 digest of the text, and the tokens (each repeating its
     line's text) are only produced at the end, without another shuffle.
+
+    The result is many times larger than the texts, so lines are dealt over
+    ``partitions`` by what they become, see :func:`result_partitions`.
     """
-    per_line = lines.select("doc_id", "line_no", "line",
-                            F.sha2("line", 256).alias("_line_key"),
-                            F.size(split_fields("line", SPACE)).alias("_n"))
-    narrow = per_line.select("doc_id", "line_no", "_line_key", "_n",
-                             F.floor(F.col("doc_id") / docs_per_bucket).alias("_bucket"))
-    counted = keyed_positions(narrow, ["_line_key"], ["doc_id", "line_no"], "_bucket",
-                              sums=["_n"]).select("doc_id", "line_no",
-                                                  (F.col("_n_upto") - F.col("_n")).alias("_base"))
-    with_base = per_line.join(counted, ["doc_id", "line_no"])
+    place = ["doc_id", "line_no"]
+    narrow = lines.select(*place,
+                          F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("_line_key"),
+                          F.size(split_fields("line", SPACE)).alias("_n"),
+                          F.floor(F.col("doc_id") / docs_per_bucket).alias("_bucket"))
+    counted = keyed_positions(narrow, ["_line_key"], place, "_bucket", sums=["_n"]).select(
+        *place, (F.col("_n_upto") - F.col("_n")).alias("_base"))
+    with_base = lines.repartition(partitions, *place).join(
+        counted.repartition(partitions, *place), place)
     return with_base.select(
-        "doc_id", "line_no", "line", "_base",
+        *place, "line", "_base",
         F.posexplode(split_fields("line", SPACE)).alias("token_pos", "_word")).select(
         *TOKEN_ORDER, "line", (F.col("_base") + F.col("token_pos") + 1).alias("running_total"))
 
@@ -92,4 +106,5 @@ def line_totals(lines: DataFrame, docs_per_bucket: int = 1024) -> DataFrame:
 def line_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals keyed by the whole line text, one added per token of the line."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return line_totals(lines_of(docs))
+    partitions = result_partitions(read_table(spark, tables_dir, "documents", spread=False))
+    return line_totals(lines_of(docs), partitions)
