session_sums: join a user's hours instead of every record when numbering sessions

Symptom: session_sums shuffled 142 MB and read back 204 MB for 482,304 login records (9 MB of Parquet).
Evidence: Each record was joined to the one before it by row number and then sorted by user and hour a second time.
Fix: Sessions are counted inside each hour of a user, and only one row per user and hour is joined to the hour before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 577 -> 516 s, shuffle 1.21 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 143 -> 199 MB; at 6 GB of input CPU 1693 -> 1254 s, shuffle 7.30 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.65 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 523 -> 506 s, shuffle 1.21 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 143 -> 199 MB.

@@ -79,21 +79,33 @@ def session_numbers(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence
                     gap_seconds: float, bucket_seconds: int = 3600) -> DataFrame:
     """Number each key's sessions: a new session starts when a row follows the
     previous row of its key by more than ``gap_seconds`` (rows exactly one gap
-    apart stay together). Adds ``session_no`` (1-based).
+    apart stay together). Adds ``session_no`` (1-based). ``order`` begins with ``ts``.
 
-    The previous row comes from an equi-join on ``(key, row_no - 1)`` and the
-    session number is a running count of session starts, both from
-    :func:`keyed_positions`, so one very active key is split over many tasks
-    instead of being sorted in one.
+    Sessions are first counted inside each time bucket of a key, so one very
+    active key is split over many tasks. What a row needs from earlier buckets,
+    the number of sessions so far and whether the last of them goes on, is worked
+    out on one row per key and bucket. Rows without a key or time are left out.
     """
     keys = list(keys)
+    part = [*keys, "_bucket"]
     rows = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
-    seq = keyed_positions(rows, keys, order, "_bucket")
+    for c in part:  # before the first shuffle, so that all steps can read the same one
+        rows = rows.where(F.col(c).isNotNull())
     gap = F.expr(f"INTERVAL {int(gap_seconds * 1_000_000)} MICROSECONDS")
-    prev = rows_back(seq, keys, 1, [ts], "_prev_")
-    starts = prev.withColumn("_start", (F.col(f"_prev_{ts}").isNull()
-                                        | (F.col(ts) > F.col(f"_prev_{ts}") + gap)).cast("int"))
-    numbered = keyed_positions(starts.drop("row_no", f"_prev_{ts}"), keys, order, "_bucket",
-                               sums=["_start"])
-    return (numbered.withColumnRenamed("_start_upto", "session_no")
-            .drop("_start", "_bucket", "row_no"))
+    in_order = Window.partitionBy(*part).orderBy(*order)
+    prev = F.lag(ts).over(in_order)
+    starts = rows.withColumn("_start", (prev.isNull() | (F.col(ts) > prev + gap)).cast("int"))
+
+    buckets = starts.groupBy(*part).agg(F.sum("_start").alias("_starts"),
+                                        F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    in_turn = keyed_positions(buckets, keys, ["_bucket"], "_bucket")
+    joined = rows_back(in_turn, keys, 1, ["_last"], "_prev").drop("row_no")
+    goes_on = F.coalesce(F.col("_first") <= F.col("_prev_last") + gap, F.lit(False)).cast("int")
+    totals = keyed_positions(joined.withColumn("_new", F.col("_starts") - goes_on), keys,
+                             ["_bucket"], "_bucket", sums=["_new"])
+    before = totals.select(*part, (F.col("_new_upto") - F.col("_starts")).alias("_before"))
+
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (starts.withColumn("_no", F.sum("_start").over(upto)).join(before, part)
+            .withColumn("session_no", F.col("_before") + F.col("_no"))
+            .drop("_bucket", "_start", "_no", "_before"))

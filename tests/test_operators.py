@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -221,6 +222,30 @@ def test_sessions_merge_rows_one_gap_apart(spark):
     assert sorted(r["attempts"] for r in session_stats(df).collect()) == [1, 2]
 
 
+def test_sessions_go_on_across_hours_and_shuffle_rows_once(spark, capsys):
+    times = [(7, 3590, "fail"), (7, 3598, "ok"), (7, 3598, "ok"), (7, 3605, "ok"), (7, 3616, "fail"),
+             (7, 7190, "ok"), (7, 7200, "ok"), (7, 99_000, "ok"), (8, 3600, None), (8, 3600, "fail"),
+             (7, None, "fail"), (9, None, "ok"), (None, 3600, "ok")]
+    rows = [(None if t is None else ts(t), 0, i, user, state)
+            for i, (user, t, state) in enumerate(times)]
+    sums = session_stats(spark.createDataFrame(
+        rows, "src_ts timestamp, src_partition int, src_offset int, user_id long, state string"))
+
+    assert sorted((r.user_id, r.session_start.timestamp(), r.session_end.timestamp(), r.attempts,
+                   r.failures) for r in sums.collect()) == [
+        (user, ts(first).timestamp(), ts(last + 10).timestamp(), attempts, failures)
+        for user, first, last, attempts, failures in [
+            (7, 3590, 3605, 4, 1), (7, 3616, 3616, 1, 1), (7, 7190, 7200, 2, 0),
+            (7, 99_000, 99_000, 1, 0), (8, 3600, 3600, 2, 1)]]
+
+    capsys.readouterr()
+    sums.explain()
+    way_of_rows = capsys.readouterr().out.split("Scan")[0]  # joined tables are listed below it
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", way_of_rows)
+    assert [re.sub(r"#\d+L?", "", keys) for keys in shuffles] == [
+        "user_id, session_no", "user_id, _bucket"]
+
+
 # -- change data -------------------------------------------------------------------
 
 def test_apply_changes_last_change_wins(spark):
