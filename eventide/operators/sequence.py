line_token_totals: read and split the documents once for the running totals

Symptom: line_token_totals read every document four times (205,128 rows for 51,282 documents, 98 MB).
Evidence: The plan scanned and split the texts for the result, for the line keys and again for the totals per block; the fourth pass adds up their size.
Fix: The line keys are made from the lines as shuffled for the result, and the totals per block from the shuffled keys.
Effect: at 1 GB of input CPU 1991 -> 1779 s, shuffle 1.92 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.93 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 9876 -> 8518 s, shuffle 12.26 -> 11.88 GB, spill 0.00 -> 0.00 GB, read 23.53 -> 11.76 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 617 -> 590 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 109 -> 113 MB.

@@ -26,7 +26,7 @@ def time_bucket(ts: Column | str, seconds: int) -> Column:
 
 def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                     bucket: str, sums: Sequence[str] = (), maxes: Sequence[str] = (),
-                    row_no: str = "row_no") -> DataFrame:
+                    row_no: str = "row_no", read_twice: bool = False) -> DataFrame:
     """Add the 1-based position of each row within its key, and running totals.
 
     For every column ``c`` in ``sums`` adds ``c_upto`` (sum over the key's rows
@@ -34,6 +34,11 @@ def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     ``c_before`` (maximum over the key's strictly earlier rows; null for the
     first). ``bucket`` must not decrease along ``order`` within a key, and
     ``order`` must be unique within a key. Keys must not be null.
+
+    The totals of the buckets are an aggregate of ``df``, which computes its rows a second time
+    but shuffles few. With ``read_twice`` they are taken from the ranked rows instead: ``df`` is
+    computed and shuffled once, and that shuffle is read twice. This suits a ``df`` that is costly
+    to compute, has no columns beyond those named here and no nullable ``keys`` or ``bucket``.
     """
     keys = list(keys)
     part = [*keys, bucket]
@@ -46,12 +51,16 @@ def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     for c in maxes:
         local = local.withColumn(f"_max_local_{c}", F.max(c).over(before))
 
-    aggs = [F.count(F.lit(1)).alias("_n_bucket")]
-    aggs += [F.sum(c).alias(f"_sum_bucket_{c}") for c in sums]
+    if read_twice:  # running totals of the last row of each bucket
+        totals_of, aggs = local, [F.max("_pos_local").alias("_n_bucket")]
+        aggs += [F.max_by(f"_sum_local_{c}", "_pos_local").alias(f"_sum_bucket_{c}") for c in sums]
+    else:
+        totals_of, aggs = df, [F.count(F.lit(1)).alias("_n_bucket")]
+        aggs += [F.sum(c).alias(f"_sum_bucket_{c}") for c in sums]
     aggs += [F.max(c).alias(f"_max_bucket_{c}") for c in maxes]
     earlier = (Window.partitionBy(*keys).orderBy(bucket)
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = df.groupBy(*part).agg(*aggs).select(
+    offsets = totals_of.groupBy(*part).agg(*aggs).select(
         *part,
         F.coalesce(F.sum("_n_bucket").over(earlier), F.lit(0)).alias("_n_base"),
         *[F.coalesce(F.sum(f"_sum_bucket_{c}").over(earlier), F.lit(0)).alias(f"_sum_base_{c}")

@@ -81,23 +81,32 @@ def line_totals(lines: DataFrame, partitions: int, docs_per_bucket: int = 1024)
 
     All tokens of a line are adjacent in token order, so the total at token
     ``k`` of a line is the number of tokens of equal lines earlier in the
-    order plus ``k + 1``. The shuffles run on one narrow row per line, keyed
+    order plus ``k + 1``. It is worked out on one narrow row per line, keyed
     by half a SHA-256 digest of the text, and the tokens (each repeating its
     line's text) are only produced at the end, without another shuffle.
 
     The result is many times larger than the texts, so lines are dealt over
-    ``partitions`` by what they become, see :func:`result_partitions`.
+    ``partitions`` by what they become, see :func:`result_partitions`. The narrow
+    rows are made from the lines as dealt, so the texts are read and split once.
+    That holds while both uses need the same lines: a filter that only one of them
+    allows, such as on nulls, would part them. So keys are never null here, and
+    lines of documents without an id, which count but give no rows, drop at the end.
     """
     place = ["doc_id", "line_no"]
-    narrow = lines.select(*place,
-                          F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("_line_key"),
+    dealt = lines.repartition(partitions, *place)
+    digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
+    block = F.floor(F.col("doc_id") / docs_per_bucket)
+    narrow = dealt.select(*place,
+                          F.coalesce(digest, F.lit(b"")).alias("_line_key"),
                           F.size(split_fields("line", SPACE)).alias("_n"),
-                          F.floor(F.col("doc_id") / docs_per_bucket).alias("_bucket"))
-    counted = keyed_positions(narrow, ["_line_key"], place, "_bucket", sums=["_n"]).select(
+                          F.coalesce(block, F.lit(-2 ** 63)).alias("_bucket"))
+    counted = keyed_positions(narrow, ["_line_key"], place, "_bucket", sums=["_n"],
+                              read_twice=True).select(
         *place, (F.col("_n_upto") - F.col("_n")).alias("_base"))
-    with_base = lines.repartition(partitions, *place).join(
-        counted.repartition(partitions, *place), place)
-    return with_base.select(
+    with_base = dealt.join(counted.repartition(partitions, *place), place, "left")
+    counting = with_base.select(*place, "_base",
+                                F.when(F.col("_base").isNotNull(), F.col("line")).alias("line"))
+    return counting.select(
         *place, "line", "_base",
         F.posexplode(split_fields("line", SPACE)).alias("token_pos", "_word")).select(
         *TOKEN_ORDER, "line", (F.col("_base") + F.col("token_pos") + 1).alias("running_total"))

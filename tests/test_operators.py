@@ -35,13 +35,14 @@ def ts(seconds: float) -> dt.datetime:
 @SLOW
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),
                           st.integers(0, 50), st.integers(-3, 3)), min_size=1, max_size=40),
-       st.integers(1, 20))
-def test_keyed_positions_match_a_sorted_scan(spark, rows, width):
+       st.integers(1, 20), st.booleans())
+def test_keyed_positions_match_a_sorted_scan(spark, rows, width, read_twice):
     data = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t int, i int, v int").withColumn(
         "b", F.floor(F.col("t") / width))
     got = {r["i"]: (r["row_no"], r["v_upto"], r["v_before"])
-           for r in keyed_positions(df, ["k"], ["t", "i"], "b", sums=["v"], maxes=["v"]).collect()}
+           for r in keyed_positions(df, ["k"], ["t", "i"], "b", sums=["v"], maxes=["v"],
+                                    read_twice=read_twice).collect()}
     for key in {k for k, *_ in data}:
         mine = sorted((t, i, v) for k, t, i, v in data if k == key)
         total, best = 0, None
